@@ -177,7 +177,7 @@ def silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select(*LISTING_COLUMNS)
 
 
-def listing_status_history(listing_dumps: DataFrame) -> DataFrame:
+def status_history(listing_dumps: DataFrame) -> DataFrame:
     """Type 2 history of each listing's normalised status across extracts."""
     obs = (listing_dumps.filter(F.col("status").isNotNull())
            .groupBy("listing_id", "extracted_at")
@@ -187,7 +187,7 @@ def listing_status_history(listing_dumps: DataFrame) -> DataFrame:
                            F.col("row_num").alias("version"))
 
 
-def pricing_history_from_dumps(listing_dumps: DataFrame) -> DataFrame:
+def derive_price_history(listing_dumps: DataFrame) -> DataFrame:
     """Asking-price history derived from the daily extracts.
 
     Per listing and extract the smallest finite price is kept; the first one and every one
@@ -205,8 +205,13 @@ def pricing_history_from_dumps(listing_dumps: DataFrame) -> DataFrame:
                     F.round(F.col("price"), 2).cast("decimal(12,2)").alias("price")))
 
 
-def write_pricing_history_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pricing_history_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derive and write the price history of every listing; return it read back."""
     folder = new_folder(spark, "silver/pricing_history")
-    write_counted(pricing_history_from_dumps(read_table(spark, tables_dir, "listing_dumps")), folder, "overwrite")
+    write_counted(derive_price_history(read_table(spark, tables_dir, "listing_dumps")), folder, "overwrite")
     return spark.read.parquet(folder)
 
+
+def listing_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status_history(read_table(spark, tables_dir, "listing_dumps"))
+
