@@ -32,11 +32,14 @@ class BronzeTable:
     name: str
     keys: list[str]
     declared: T.StructType
-    prefer: list[Column]
+    newest_first: list[str]
 
+    def prefer(self) -> list[Column]:
+        """Columns whose greatest value wins the unflagged row, NULL lowest."""
+        return [F.col(c).desc_nulls_last() for c in self.newest_first]
 
-USERS = BronzeTable("user_dumps", ["user_id", "extracted_at"], contracts.DECLARED_USERS,
-                    [F.col("last_login").desc_nulls_last()])
+
+USERS = BronzeTable("user_dumps", ["user_id", "extracted_at"], contracts.DECLARED_USERS, ["last_login"])
 LISTINGS = BronzeTable("listing_dumps", ["listing_id", "extracted_at"], contracts.DECLARED_LISTINGS, [])
 
 
@@ -48,7 +51,7 @@ def add_lineage(df: DataFrame, run_ts: datetime = RUN_TS, source: str = SOURCE_S
 def flag_batch(raw: DataFrame, table: BronzeTable, run_ts: datetime = RUN_TS,
                source: str = SOURCE_SYSTEM) -> DataFrame:
     """Lineage and duplicate flag for one batch; one output row per input row."""
-    return quality.duplicate_flag(add_lineage(raw, run_ts, source), table.keys, table.prefer)
+    return quality.duplicate_flag(add_lineage(raw, run_ts, source), table.keys, table.prefer())
 
 
 def ingest(spark: SparkSession, paths: list[str], table: BronzeTable, bronze_folder: str,
