@@ -43,6 +43,8 @@ DECLARED_LISTINGS = T.StructType([
     T.StructField("seller_type", T.StringType(), True),
 ])
 
+# Layout of last_login in the user extracts: seconds, optionally with microseconds.
+LOGIN_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 USER_REQUIRED = ("user_id", "user_type", "registration_date", "email_verified", "extracted_at")
 LISTING_REQUIRED = ("listing_id", "vehicle_id", "seller_id", "make", "model", "year", "price",
                     "category", "is_used", "listing_date", "status")
@@ -117,12 +119,13 @@ def enforce_users(raw: DataFrame) -> DataFrame:
     """Force raw user rows into the canonical types.
 
     registration_date becomes a date from 'yyyy-MM-dd' only; last_login an instant from UTC
-    'yyyy-MM-dd HH:mm:ss' only. Text is not trimmed, so padded text fails to convert. A failed
-    conversion in a required column reports only the ':cast' reason.
+    'yyyy-MM-dd HH:mm:ss', optionally with the fraction of a second the extracts deliver.
+    Text is not trimmed, so padded text fails to convert. A failed conversion in a required
+    column reports only the ':cast' reason.
     """
     typed = {
         "registration_date": parse_date(F.col("registration_date")),
-        "last_login": parse_utc_timestamp(F.col("last_login")),
+        "last_login": parse_utc_timestamp(F.col("last_login"), LOGIN_FORMAT),
     }
     checks = []
     for name in raw.columns:
@@ -133,8 +136,10 @@ def enforce_users(raw: DataFrame) -> DataFrame:
                 checks.append(_null_problem(name, col))
         elif name in USER_REQUIRED:
             checks.append(_null_problem(name, col))
-    out = raw.withColumns({k: v for k, v in typed.items() if k in raw.columns})
-    out = out.withColumn("problems", _problems(checks))
+    # Problems are judged on the raw values, so they are computed before the typed columns
+    # replace them.
+    out = raw.withColumn("problems", _problems(checks))
+    out = out.withColumns({k: v for k, v in typed.items() if k in raw.columns})
     return out.withColumn("accepted", F.size("problems") == 0)
 
 
@@ -164,8 +169,8 @@ def enforce_listings(raw: DataFrame) -> DataFrame:
                 checks.append(_null_problem(name, col))
         elif name in LISTING_REQUIRED:
             checks.append(_null_problem(name, col))
-    out = raw.withColumns({k: v[0] for k, v in typed.items() if k in raw.columns})
-    out = out.withColumn("problems", _problems(checks))
+    out = raw.withColumn("problems", _problems(checks))
+    out = out.withColumns({k: v[0] for k, v in typed.items() if k in raw.columns})
     return out.withColumn("accepted", F.size("problems") == 0)
 
 

@@ -215,3 +215,171 @@ def pricing_history_from_dumps(spark: SparkSession, tables_dir: str) -> DataFram
 def listing_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_history(read_table(spark, tables_dir, "listing_dumps"))
 
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+# Independent statements of the silver tables over the raw extracts, used by the tests.
+
+SILVER_LISTINGS_SQL = """
+WITH typed AS (
+  SELECT listing_id, vehicle_id, seller_id, make, model,
+         TRY_CAST(year AS INTEGER) AS year,
+         CASE WHEN NOT isnan(price) AND NOT isinf(price)
+               AND CAST(TRY_CAST(price AS DECIMAL(12,2)) AS DOUBLE) = price
+              THEN TRY_CAST(price AS DECIMAL(12,2)) END AS price,
+         category, is_used,
+         CAST(TRY_STRPTIME(listing_date, '%Y-%m-%d') AS DATE) AS listing_date,
+         status, location, TRY_CAST(mileage AS INTEGER) AS mileage, condition, is_featured,
+         seller_type, zip_code, state, extracted_at,
+         mileage AS raw_mileage
+  FROM listing_dumps
+), accepted AS (
+  SELECT * FROM typed
+  WHERE listing_id IS NOT NULL AND vehicle_id IS NOT NULL AND seller_id IS NOT NULL AND make IS NOT NULL
+    AND model IS NOT NULL AND year IS NOT NULL AND price IS NOT NULL AND category IS NOT NULL
+    AND is_used IS NOT NULL AND listing_date IS NOT NULL AND status IS NOT NULL
+    AND NOT (raw_mileage IS NOT NULL AND mileage IS NULL)
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY listing_id ORDER BY extracted_at DESC,
+        vehicle_id NULLS FIRST, seller_id NULLS FIRST, make NULLS FIRST, model NULLS FIRST, year NULLS FIRST,
+        price NULLS FIRST, category NULLS FIRST, is_used NULLS FIRST, listing_date NULLS FIRST,
+        status NULLS FIRST, location NULLS FIRST, mileage NULLS FIRST, condition NULLS FIRST,
+        is_featured NULLS FIRST, seller_type NULLS FIRST, zip_code NULLS FIRST, state NULLS FIRST) AS rn
+    FROM accepted) WHERE rn = 1
+)
+SELECT listing_id, vehicle_id, seller_id,
+       CASE WHEN regexp_full_match(seller_id, 'S[0-9]+') THEN TRY_CAST(substr(seller_id, 2) AS BIGINT) END AS user_id,
+       make, model, year, price, category, is_used, listing_date,
+       lower(trim(status, ' ')) AS listing_status,
+       lower(trim(status, ' ')) = 'active' AS is_active,
+       location AS city, mileage, condition, is_featured, seller_type, zip_code, state, extracted_at,
+       concat_ws(' ', CAST(year AS VARCHAR), make, model) AS listing_title,
+       CASE WHEN price < 10000 THEN 'budget' WHEN price < 25000 THEN 'mid'
+            WHEN price < 40000 THEN 'premium' ELSE 'luxury' END AS price_category,
+       CAST(DATE '2024-07-01' - listing_date AS INTEGER) AS listing_age_days
+FROM latest
+"""
+
+USER_OBSERVATIONS_SQL = """
+WITH typed AS (
+  SELECT user_id, user_type, CAST(TRY_STRPTIME(registration_date, '%Y-%m-%d') AS DATE) AS registration_date,
+         email_verified, location,
+         TRY_STRPTIME(last_login, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) AS last_login,
+         email, phone_number, first_name, last_name, state, country, extracted_at,
+         last_login AS raw_login
+  FROM user_dumps
+), accepted AS (
+  SELECT * EXCLUDE (raw_login) FROM typed
+  WHERE user_id IS NOT NULL AND user_type IS NOT NULL AND registration_date IS NOT NULL
+    AND email_verified IS NOT NULL AND extracted_at IS NOT NULL
+    AND NOT (raw_login IS NOT NULL AND last_login IS NULL)
+), one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY user_id, extracted_at ORDER BY last_login DESC NULLS LAST,
+        user_type NULLS FIRST, registration_date NULLS FIRST, email_verified NULLS FIRST, location NULLS FIRST,
+        email NULLS FIRST, phone_number NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST,
+        state NULLS FIRST, country NULLS FIRST) AS rn
+    FROM accepted) WHERE rn = 1
+)
+SELECT user_id, user_type, registration_date, email_verified, location, last_login,
+       lower(trim(email, ' ')) AS email,
+       regexp_replace(phone_number, '[^0-9+\\-]', '', 'g') AS phone_number,
+       CASE WHEN first_name IS NULL OR trim(first_name, ' ') = '' THEN 'Unknown' ELSE trim(first_name, ' ') END
+         AS first_name,
+       last_name, state, country, extracted_at
+FROM one
+"""
+
+SILVER_USERS_SQL = f"""
+WITH obs AS ({USER_OBSERVATIONS_SQL}),
+flagged AS (
+  SELECT *, CASE WHEN lag(extracted_at) OVER w IS NULL
+                   OR email IS DISTINCT FROM lag(email) OVER w
+                   OR phone_number IS DISTINCT FROM lag(phone_number) OVER w
+                   OR first_name IS DISTINCT FROM lag(first_name) OVER w
+                   OR last_name IS DISTINCT FROM lag(last_name) OVER w THEN 1 ELSE 0 END AS new_run
+  FROM obs WINDOW w AS (PARTITION BY user_id ORDER BY extracted_at)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY user_id ORDER BY extracted_at ROWS UNBOUNDED PRECEDING) AS run
+  FROM flagged
+), last_of_run AS (
+  SELECT * FROM (
+    SELECT *, min(extracted_at) OVER (PARTITION BY user_id, run) AS valid_from,
+           row_number() OVER (PARTITION BY user_id, run ORDER BY extracted_at DESC) AS rn
+    FROM runs) WHERE rn = 1
+), versions AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY run) AS valid_to FROM last_of_run
+)
+SELECT md5(CAST(user_id AS VARCHAR) || ':' || CAST(epoch_us(valid_from) AS VARCHAR)) AS surrogate_key,
+       user_id, user_type, registration_date, email_verified, location, last_login, email, phone_number,
+       first_name, last_name, state, country, extracted_at, valid_from, valid_to,
+       valid_to IS NULL AS is_current, CAST(run AS INTEGER) AS row_num,
+       CAST(DATE '2024-07-01' - registration_date AS INTEGER) AS account_age_days,
+       CAST(year(registration_date) AS INTEGER) AS created_year,
+       CAST(month(registration_date) AS INTEGER) AS created_month,
+       CAST(day(registration_date) AS INTEGER) AS created_day,
+       concat_ws(' ', first_name, last_name) AS full_name,
+       CASE WHEN DATE '2024-07-01' - registration_date < 30 THEN 'new'
+            WHEN last_login IS NULL OR DATE '2024-07-01' - CAST(last_login AS DATE) > 90 THEN 'inactive'
+            ELSE 'active' END AS user_status
+FROM versions
+"""
+
+CURRENT_USERS_SQL = f"SELECT * FROM ({SILVER_USERS_SQL}) WHERE is_current"
+
+CHANGED_USERS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM ({SILVER_USERS_SQL.replace('FROM user_dumps', "FROM user_dumps WHERE extracted_at < TIMESTAMPTZ '2024-06-16 00:00:00+00'")})
+  WHERE is_current
+), batch AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY extracted_at) AS rn
+    FROM ({USER_OBSERVATIONS_SQL.replace('FROM user_dumps', "FROM user_dumps WHERE extracted_at >= TIMESTAMPTZ '2024-06-16 00:00:00+00'")})
+  ) WHERE rn = 1
+), pairs AS (
+  SELECT b.user_id, b.extracted_at AS batch_extracted_at,
+         list_filter([CASE WHEN b.email IS DISTINCT FROM c.email THEN 'email' END,
+                      CASE WHEN b.phone_number IS DISTINCT FROM c.phone_number THEN 'phone_number' END,
+                      CASE WHEN b.first_name IS DISTINCT FROM c.first_name THEN 'first_name' END,
+                      CASE WHEN b.last_name IS DISTINCT FROM c.last_name THEN 'last_name' END],
+                     lambda x: x IS NOT NULL) AS changed_columns,
+         c.email AS old_email, b.email AS new_email
+  FROM batch b JOIN cur c USING (user_id)
+)
+SELECT * FROM pairs WHERE len(changed_columns) > 0
+"""
+
+LISTING_STATUS_HISTORY_SQL = """
+WITH obs AS (
+  SELECT listing_id, extracted_at, min(lower(trim(status, ' '))) AS status
+  FROM listing_dumps WHERE status IS NOT NULL GROUP BY listing_id, extracted_at
+), flagged AS (
+  SELECT *, CASE WHEN lag(status) OVER w IS NULL OR status <> lag(status) OVER w THEN 1 ELSE 0 END AS new_run
+  FROM obs WINDOW w AS (PARTITION BY listing_id ORDER BY extracted_at)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY listing_id ORDER BY extracted_at ROWS UNBOUNDED PRECEDING) AS run
+  FROM flagged
+), versions AS (
+  SELECT listing_id, run, min(status) AS status, min(extracted_at) AS valid_from FROM runs GROUP BY listing_id, run
+)
+SELECT listing_id, status, valid_from,
+       lead(valid_from) OVER (PARTITION BY listing_id ORDER BY run) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY listing_id ORDER BY run) IS NULL AS is_current,
+       CAST(run AS INTEGER) AS version
+FROM versions
+"""
+
+PRICING_HISTORY_FROM_DUMPS_SQL = """
+WITH per AS (
+  SELECT listing_id, extracted_at, min(price) AS price FROM listing_dumps
+  WHERE price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price)
+  GROUP BY listing_id, extracted_at
+), flagged AS (
+  SELECT *, lag(price) OVER (PARTITION BY listing_id ORDER BY extracted_at) AS prev FROM per
+)
+SELECT listing_id, extracted_at AS changed_at, CAST(round(price, 2) AS DECIMAL(12,2)) AS price
+FROM flagged WHERE prev IS NULL OR prev <> price
+"""
