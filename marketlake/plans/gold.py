@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.config import AS_OF, RUN_TS
 from marketlake.functions import rules
 from marketlake.functions.timeutil import midnight_utc, ts_literal, utc_date
-from marketlake.plans.silver import current_users, listings_current
+from marketlake.plans.silver import CURRENT_USERS_SQL, SILVER_LISTINGS_SQL, current_users, listings_current
 from marketlake.sources.sinks import write_counted
 from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_table
@@ -112,3 +112,45 @@ def listings_with_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = listings_current(read_table(spark, tables_dir, "listing_dumps"))
     current = current_users(read_table(spark, tables_dir, "user_dumps"))
     return attach_sellers(silver, current)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+DIM_USER_SQL = f"""
+SELECT surrogate_key AS user_key, user_id, full_name AS user_name, email AS user_email, user_status AS status,
+       CAST(registration_date AS TIMESTAMP) AS created_date, account_age_days AS tenure_days,
+       CAST(last_login AS DATE) AS last_login_date, location AS user_city, state AS user_state,
+       country AS user_country,
+       CASE WHEN account_age_days < 30 THEN 'new' WHEN account_age_days < 180 THEN 'growing'
+            WHEN account_age_days < 365 THEN 'established' ELSE 'veteran' END AS user_segment,
+       CAST(DATE '2024-07-01' - CAST(last_login AS DATE) AS INTEGER) AS days_since_last_login,
+       CASE WHEN last_login IS NULL THEN 'never_logged_in'
+            WHEN DATE '2024-07-01' - CAST(last_login AS DATE) <= 7 THEN 'active_recent'
+            WHEN DATE '2024-07-01' - CAST(last_login AS DATE) <= 30 THEN 'active_month'
+            WHEN DATE '2024-07-01' - CAST(last_login AS DATE) <= 90 THEN 'inactive_quarter'
+            ELSE 'dormant' END AS recency_segment,
+       TIMESTAMP '2024-07-01 00:00:00' AS etl_updated_at
+FROM ({CURRENT_USERS_SQL})
+"""
+
+USER_SEGMENT_COUNTS_SQL = f"""
+SELECT user_segment, recency_segment, count(*) AS users FROM ({DIM_USER_SQL}) GROUP BY ALL
+"""
+
+DIM_LISTING_SQL = f"""
+SELECT listing_id AS listing_key, listing_title AS listing_name, price AS listing_price,
+       price_category AS price_tier, listing_date AS created_date, listing_status AS status, is_active,
+       listing_age_days AS days_on_market, category AS listing_category, city AS listing_city,
+       state AS listing_state, zip_code AS listing_postal_code, user_id AS seller_id,
+       CASE WHEN listing_age_days <= 7 THEN 'new' WHEN listing_age_days <= 30 THEN 'recent'
+            WHEN listing_age_days <= 90 THEN 'standard' ELSE 'stale' END AS listing_age_segment,
+       concat_ws('_', city, state, zip_code) AS geo_key,
+       TIMESTAMP '2024-07-01 00:00:00' AS etl_updated_at
+FROM ({SILVER_LISTINGS_SQL})
+"""
+
+LISTINGS_WITH_SELLER_SQL = f"""
+SELECT l.listing_id, l.seller_id, l.user_id AS seller_user_id, l.seller_type,
+       u.user_type AS seller_user_type, u.location AS seller_location, u.user_status AS seller_status
+FROM ({SILVER_LISTINGS_SQL}) l LEFT JOIN ({CURRENT_USERS_SQL}) u ON l.user_id = u.user_id
+"""

@@ -15,7 +15,7 @@ from marketlake.config import AS_OF
 from marketlake.functions import rules
 from marketlake.functions.timeutil import month_start
 from marketlake.operators.ranking import top_k
-from marketlake.plans.silver import listings_current
+from marketlake.plans.silver import SILVER_LISTINGS_SQL, listings_current
 from marketlake.sources.tables import read_table
 
 
@@ -161,3 +161,84 @@ def prices_vs_base(silver: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def price_vs_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices_vs_base(silver_listings_of(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+_SILVER = f"({SILVER_LISTINGS_SQL})"
+
+ACTIVE_LISTINGS_SQL = f"SELECT count_if(listing_status = 'active') AS active_listings FROM {_SILVER}"
+
+NEW_USED_SPLIT_SQL = f"""
+SELECT CASE WHEN is_used THEN 'used' ELSE 'new' END AS condition_type, count(*) AS listings,
+       100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM {_SILVER} GROUP BY 1
+"""
+
+LISTINGS_BY_MAKE_MODEL_SQL = f"""
+WITH makes AS (SELECT make, count(*) AS listings FROM {_SILVER} GROUP BY make),
+models AS (SELECT make, model, count(*) AS listings FROM {_SILVER} GROUP BY make, model)
+SELECT * FROM (
+  SELECT 'make' AS level, CAST(row_number() OVER (ORDER BY listings DESC, make) AS INTEGER) AS rnk,
+         make, CAST(NULL AS VARCHAR) AS model, listings FROM makes) WHERE rnk <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'model' AS level, CAST(row_number() OVER (ORDER BY listings DESC, make, model) AS INTEGER) AS rnk,
+         make, model, listings FROM models) WHERE rnk <= 10
+"""
+
+AVG_DAYS_ON_MARKET_SQL = f"""
+WITH first_sale AS (SELECT listing_id, min(transaction_date) AS first_sale FROM transactions GROUP BY 1),
+d AS (
+  SELECT l.listing_status,
+         CASE WHEN l.listing_status = 'sold' THEN f.first_sale - l.listing_date
+              ELSE DATE '2024-07-01' - l.listing_date END AS days
+  FROM {_SILVER} l LEFT JOIN first_sale f USING (listing_id)
+  WHERE l.listing_status IN ('sold', 'active'))
+SELECT listing_status, count(*) AS listings, avg(days) AS avg_days FROM d WHERE days IS NOT NULL GROUP BY 1
+"""
+
+INVENTORY_TURNOVER_SQL = f"""
+WITH n AS (SELECT CAST(date_trunc('month', listing_date) AS DATE) AS month, count(*) AS new_listings
+           FROM {_SILVER} GROUP BY 1),
+s AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(DISTINCT transaction_id) AS sales
+      FROM transactions GROUP BY 1)
+SELECT month, coalesce(new_listings, 0) AS new_listings, coalesce(sales, 0) AS sales,
+       CAST(coalesce(sales, 0) AS DOUBLE) / NULLIF(coalesce(new_listings, 0), 0) AS turnover
+FROM n FULL OUTER JOIN s USING (month)
+"""
+
+SELLER_TYPE_DISTRIBUTION_SQL = f"""
+SELECT seller_type, count(*) AS listings, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM {_SILVER} GROUP BY 1
+"""
+
+LISTINGS_BY_GEO_SQL = f"""
+SELECT CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       state, city, count(*) AS listings
+FROM {_SILVER} GROUP BY ROLLUP (state, city)
+"""
+
+AVG_PRICE_BY_VEHICLE_SQL = f"""
+SELECT coalesce(s.make, l.make) AS make, coalesce(s.model, l.model) AS model,
+       CAST(coalesce(s.year, l.year) AS INTEGER) AS year, count(*) AS listings,
+       CAST(avg(l.price) AS DOUBLE) AS avg_price
+FROM {_SILVER} l LEFT JOIN vehicle_specs s USING (vehicle_id) GROUP BY 1, 2, 3
+"""
+
+DAILY_ACTIVE_INVENTORY_SQL = """
+SELECT extracted_at, count(DISTINCT listing_id) AS listings,
+       count(DISTINCT CASE WHEN lower(trim(status, ' ')) = 'active' THEN listing_id END) AS active,
+       count(DISTINCT CASE WHEN lower(trim(status, ' ')) = 'sold' THEN listing_id END) AS sold,
+       count(DISTINCT CASE WHEN lower(trim(status, ' ')) = 'expired' THEN listing_id END) AS expired
+FROM listing_dumps GROUP BY 1
+"""
+
+PRICE_VS_BASE_SQL = f"""
+SELECT listing_id, price, base_price, CAST(price AS DOUBLE) / CAST(base_price AS DOUBLE) AS price_ratio FROM (
+  SELECT listing_id, price,
+         CASE WHEN year IS NULL OR mileage IS NULL THEN NULL
+              ELSE CAST(greatest(2000, 50000 - 1000 * (2024 - year) - 0.05 * mileage) AS DECIMAL(12,2)) END
+           AS base_price
+  FROM {_SILVER})
+"""
