@@ -13,7 +13,7 @@ from marketlake.functions import rules
 from marketlake.functions.timeutil import month_start
 from marketlake.operators.dedup import one_per_id, transactions_dedup
 from marketlake.operators.ranking import top_k
-from marketlake.plans.silver import listings_current
+from marketlake.plans.silver import SILVER_LISTINGS_SQL, listings_current
 from marketlake.sources.tables import read_table
 
 MONEY = "decimal(22,2)"
@@ -131,3 +131,72 @@ def service_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     appts = read_table(spark, tables_dir, "service_appointments")
     return appts.groupBy(month_start("booked_on").alias("month")).agg(
         F.count(F.lit(1)).alias("bookings"), F.count_distinct("user_id").alias("users"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+_TX = "(SELECT DISTINCT ON (transaction_id) * FROM transactions)"
+_FEATURES = "(SELECT DISTINCT ON (usage_id) * FROM feature_usage)"
+
+VEHICLES_SOLD_SQL = f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS vehicles_sold
+FROM {_TX} GROUP BY ROLLUP (1)
+"""
+
+AVG_SALE_PRICE_SQL = f"""
+SELECT count(sale_price) AS priced_sales, CAST(avg(sale_price) AS DOUBLE) AS avg_sale_price FROM {_TX}
+"""
+
+DELIVERY_REQUEST_RATE_SQL = f"""
+SELECT count(*) AS sales, count_if(delivery_requested) AS delivered,
+       100.0 * count_if(delivery_requested) / NULLIF(count(*), 0) AS delivery_pct
+FROM {_TX}
+"""
+
+PAYMENT_METHODS_SQL = f"""
+SELECT payment_method, count(*) AS sales, 100.0 * count(*) / sum(count(*)) OVER () AS pct,
+       CAST(coalesce(sum(sale_price), 0) AS DECIMAL(22,2)) AS revenue
+FROM {_TX} GROUP BY 1
+"""
+
+TOP_DEALERS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY vehicles_sold DESC, revenue DESC, seller_id) AS INTEGER) AS rnk,
+         seller_id, dealer_name, vehicles_sold, revenue
+  FROM (SELECT t.seller_id, d.dealer_name, count(*) AS vehicles_sold,
+               CAST(coalesce(sum(t.sale_price), 0) AS DECIMAL(22,2)) AS revenue
+        FROM {_TX} t JOIN dealers d ON t.seller_id = d.seller_id GROUP BY 1, 2))
+WHERE rnk <= 10
+"""
+
+REPEAT_BUYERS_SQL = f"""
+SELECT buyer_id, count(*) AS purchases, CAST(coalesce(sum(sale_price), 0) AS DECIMAL(22,2)) AS total_spent,
+       min(transaction_date) AS first_purchase, max(transaction_date) AS last_purchase
+FROM {_TX} WHERE buyer_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+REVENUE_ROLLUP_SQL = f"""
+SELECT CASE grouping(make, month) WHEN 0 THEN 'month' WHEN 1 THEN 'make' ELSE 'all' END AS level,
+       make, month, count(*) AS vehicles_sold, CAST(coalesce(sum(sale_price), 0) AS DECIMAL(22,2)) AS revenue
+FROM (SELECT l.make, CAST(date_trunc('month', t.transaction_date) AS DATE) AS month, t.sale_price
+      FROM {_TX} t LEFT JOIN ({SILVER_LISTINGS_SQL}) l USING (listing_id))
+GROUP BY ROLLUP (make, month)
+"""
+
+PROMOTION_REVENUE_SQL = f"""
+SELECT feature_type, count(*) AS paid_uses, CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS revenue
+FROM {_FEATURES} WHERE payment_id IS NOT NULL GROUP BY 1
+"""
+
+PROMOTION_USAGE_SQL = f"""
+SELECT feature_type, CAST(date_trunc('month', used_on) AS DATE) AS month, count(DISTINCT usage_id) AS uses,
+       count(DISTINCT listing_id) AS listings,
+       count(DISTINCT CASE WHEN payment_id IS NOT NULL THEN usage_id END) AS paid_uses
+FROM {_FEATURES} GROUP BY 1, 2
+"""
+
+SERVICE_BOOKINGS_SQL = """
+SELECT CAST(date_trunc('month', booked_on) AS DATE) AS month, count(*) AS bookings,
+       count(DISTINCT user_id) AS users
+FROM service_appointments GROUP BY 1
+"""
