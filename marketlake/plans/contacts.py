@@ -44,3 +44,25 @@ def dedupe(car_sales: DataFrame) -> DataFrame:
 
 def contact_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe(read_table(spark, tables_dir, "car_sales"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+CONTACT_CLEANSE_SQL = """
+SELECT id, trim(name, ' ') AS name, lower(regexp_replace(email, '\\s+', '', 'g')) AS email,
+       regexp_replace(address, '\\r?\\n', ', ', 'g') AS address,
+       regexp_replace(phone, '[^0-9+\\-]', '', 'g') AS phone,
+       TRY_CAST(vehicle_year AS INTEGER) AS vehicle_year, vehicle_category,
+       TRY_CAST(split_part(vehicle_year_make_model, ' ', 1) AS INTEGER) AS sale_year,
+       CASE WHEN strpos(vehicle_year_make_model, ' ') > 0 THEN split_part(vehicle_year_make_model, ' ', 2) END
+         AS make,
+       CASE WHEN regexp_matches(vehicle_year_make_model, '^[^ ]* [^ ]* ')
+            THEN regexp_extract(vehicle_year_make_model, '^[^ ]* [^ ]* (.*)$', 1) END AS model
+FROM car_sales
+"""
+
+CONTACT_DEDUPE_SQL = """
+SELECT lower(regexp_replace(email, '\\s+', '', 'g')) AS email, count(*) AS records, min(id) AS first_id,
+       count(DISTINCT name) AS names
+FROM car_sales GROUP BY 1
+"""

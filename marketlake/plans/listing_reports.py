@@ -16,7 +16,7 @@ from marketlake.config import AS_OF
 from marketlake.functions import rules
 from marketlake.functions.timeutil import MICROS_PER_DAY
 from marketlake.operators.dedup import engagements_dedup, transactions_dedup
-from marketlake.plans.silver import listings_current
+from marketlake.plans.silver import SILVER_LISTINGS_SQL, listings_current
 from marketlake.sources.tables import read_table
 
 
@@ -116,3 +116,58 @@ def stale_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, eng, _ = _inputs(spark, tables_dir)
     return stale(silver, eng)
 
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+_SILVER = f"({SILVER_LISTINGS_SQL})"
+_ENG = """(
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY engagement_id ORDER BY ingested_at) AS rn FROM listing_engagements)
+  WHERE rn = 1)"""
+_TX = "(SELECT DISTINCT ON (transaction_id) * FROM transactions)"
+
+LISTING_FUNNEL_SQL = f"""
+SELECT l.listing_id,
+       count(CASE WHEN e.action_type = 'view' THEN 1 END) AS views,
+       count(DISTINCT CASE WHEN e.action_type = 'view' THEN e.user_id END) AS viewers,
+       count(CASE WHEN e.action_type = 'click' THEN 1 END) AS clicks,
+       count(CASE WHEN e.action_type = 'contact' THEN 1 END) AS contacts,
+       EXISTS (SELECT 1 FROM transactions t WHERE t.listing_id = l.listing_id) AS sold,
+       CAST(count(CASE WHEN e.action_type = 'contact' THEN 1 END) AS DOUBLE)
+         / NULLIF(count(CASE WHEN e.action_type = 'view' THEN 1 END), 0) AS contact_rate
+FROM {_SILVER} l LEFT JOIN {_ENG} e USING (listing_id)
+GROUP BY l.listing_id
+"""
+
+SELLER_SCORECARD_SQL = f"""
+WITH per AS (SELECT listing_id, count(*) AS sales, sum(sale_price) AS revenue, min(transaction_date) AS first_sale
+             FROM {_TX} GROUP BY 1)
+SELECT l.seller_id, count(*) AS listings, count_if(l.listing_status = 'active') AS active,
+       CAST(coalesce(sum(p.sales), 0) AS BIGINT) AS sales,
+       CAST(coalesce(sum(p.revenue), 0) AS DECIMAL(22,2)) AS revenue,
+       avg(p.first_sale - l.listing_date) AS avg_days_to_sell
+FROM {_SILVER} l LEFT JOIN per p USING (listing_id) GROUP BY 1
+"""
+
+FEATURED_LIFT_SQL = f"""
+WITH per AS (
+  SELECT l.listing_id, l.is_featured, (SELECT count(*) FROM {_ENG} e WHERE e.listing_id = l.listing_id) AS eng,
+         EXISTS (SELECT 1 FROM transactions t WHERE t.listing_id = l.listing_id) AS sold
+  FROM {_SILVER} l)
+SELECT is_featured, count(*) AS listings, CAST(sum(eng) AS DOUBLE) / count(*) AS avg_engagements,
+       100.0 * count_if(sold) / count(*) AS sold_pct
+FROM per GROUP BY 1
+"""
+
+STALE_INVENTORY_SQL = f"""
+WITH per AS (
+  SELECT listing_id, count(*) AS total,
+         max(CASE WHEN event_ts < TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN event_ts END) AS last_ts,
+         count_if(event_ts >= TIMESTAMPTZ '2024-06-01 00:00:00+00'
+                  AND event_ts < TIMESTAMPTZ '2024-07-01 00:00:00+00') AS recent
+  FROM {_ENG} GROUP BY 1)
+SELECT l.listing_id, l.listing_age_days, p.last_ts AS last_engagement_ts, coalesce(p.total, 0) AS engagements_total
+FROM {_SILVER} l LEFT JOIN per p USING (listing_id)
+WHERE l.listing_status = 'active' AND l.listing_age_days >= 90 AND coalesce(p.recent, 0) = 0
+"""

@@ -9,7 +9,7 @@ from marketlake.functions import rules
 from marketlake.functions.timeutil import utc_month
 from marketlake.operators.components import connected_components
 from marketlake.operators.dedup import engagements_dedup, transactions_dedup
-from marketlake.plans.silver import current_users
+from marketlake.plans.silver import CURRENT_USERS_SQL, current_users
 from marketlake.sources.tables import read_table
 
 
@@ -130,3 +130,52 @@ def identity_clusters(spark: SparkSession, user_dumps: DataFrame) -> DataFrame:
 
 def identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity_clusters(spark, read_table(spark, tables_dir, "user_dumps"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+_CURRENT = f"({CURRENT_USERS_SQL})"
+
+VERIFIED_USERS_PCT_SQL = f"""
+SELECT count(*) AS users, count_if(email_verified) AS verified,
+       100.0 * count_if(email_verified) / NULLIF(count(*), 0) AS verified_pct
+FROM {_CURRENT}
+"""
+
+USER_GEOGRAPHY_SQL = f"""
+WITH r AS (SELECT location, count(*) AS registered_users FROM {_CURRENT} GROUP BY 1),
+s AS (SELECT location, count(DISTINCT user_id) AS searching_users, count(*) AS searches
+      FROM search_activity GROUP BY 1)
+SELECT coalesce(r.location, s.location) AS location, coalesce(r.registered_users, 0) AS registered_users,
+       coalesce(s.searching_users, 0) AS searching_users, coalesce(s.searches, 0) AS searches
+FROM r FULL OUTER JOIN s ON r.location IS NOT DISTINCT FROM s.location
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT user_id, CAST(date_trunc('month', registration_date) AS DATE) AS cohort FROM {_CURRENT}),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1),
+act AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', CAST(timezone('UTC', event_ts) AS DATE)) AS DATE) AS activity_month
+  FROM (SELECT user_id, event_ts FROM listing_engagements UNION ALL SELECT user_id, event_ts FROM search_activity)
+  WHERE user_id IS NOT NULL)
+SELECT c.cohort, a.activity_month, count(*) AS active_users, s.cohort_size,
+       100.0 * count(*) / s.cohort_size AS retention_pct
+FROM act a JOIN c USING (user_id) JOIN sizes s USING (cohort)
+GROUP BY c.cohort, a.activity_month, s.cohort_size
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH e AS (
+  SELECT user_id, count(*) AS engagements, count_if(action_type = 'contact') AS contacts, max(event_ts) AS last_e
+  FROM (SELECT DISTINCT ON (engagement_id) * FROM listing_engagements ORDER BY engagement_id, ingested_at)
+  WHERE user_id IS NOT NULL GROUP BY 1),
+s AS (SELECT user_id, count(*) AS searches, max(event_ts) AS last_s FROM search_activity
+      WHERE user_id IS NOT NULL GROUP BY 1),
+p AS (SELECT buyer_id AS user_id, count(DISTINCT transaction_id) AS purchases FROM transactions
+      WHERE buyer_id IS NOT NULL GROUP BY 1)
+SELECT u.user_id, coalesce(e.engagements, 0) AS engagements, coalesce(e.contacts, 0) AS contacts,
+       coalesce(s.searches, 0) AS searches, coalesce(p.purchases, 0) AS purchases,
+       CASE WHEN e.last_e IS NULL THEN s.last_s WHEN s.last_s IS NULL THEN e.last_e
+            ELSE greatest(e.last_e, s.last_s) END AS last_activity_ts
+FROM {_CURRENT} u LEFT JOIN e USING (user_id) LEFT JOIN s USING (user_id) LEFT JOIN p USING (user_id)
+"""
