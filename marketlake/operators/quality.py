@@ -62,7 +62,8 @@ def duplicate_flag(df: DataFrame, keys: list[str], prefer: list[Column] | None =
     """
     prefer = prefer or []
     rest = [F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*prefer, *rest)
+    order = [*prefer, *rest] or [F.col(f"`{keys[0]}`")]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("duplicate_flag", F.row_number().over(w) > 1)
 
 
