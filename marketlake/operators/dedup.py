@@ -22,8 +22,15 @@ def one_per_id(df: DataFrame, key: str) -> DataFrame:
     return latest_per_key(df, [key], [])
 
 
-def engagements_dedup(engagements: DataFrame) -> DataFrame:
-    """One row per engagement_id with the values of its first arrival."""
+def engagements_dedup(engagements: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per engagement_id with the values of its first arrival.
+
+    ``columns`` narrows the result to what a report needs before the shuffle. Rows of one id
+    that tie on the arrival time are exact copies, so narrowing never changes the values.
+    """
+    if columns is not None:
+        keep = ["engagement_id", "ingested_at"] + [c for c in columns if c not in ("engagement_id", "ingested_at")]
+        engagements = engagements.select(*keep)
     return first_arrival(engagements, "engagement_id", "ingested_at")
 
 

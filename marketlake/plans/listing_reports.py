@@ -22,7 +22,8 @@ from marketlake.sources.tables import read_table
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     silver = listings_current(read_table(spark, tables_dir, "listing_dumps"))
-    eng = engagements_dedup(read_table(spark, tables_dir, "listing_engagements"))
+    eng = engagements_dedup(read_table(spark, tables_dir, "listing_engagements"),
+                            ["user_id", "listing_id", "action_type", "event_ts"])
     tx = transactions_dedup(read_table(spark, tables_dir, "transactions"))
     return silver, eng, tx
 

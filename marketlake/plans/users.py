@@ -101,7 +101,8 @@ def activity_profile(current: DataFrame, engagements: DataFrame, searches: DataF
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity_profile(
         _current(spark, tables_dir),
-        engagements_dedup(read_table(spark, tables_dir, "listing_engagements")),
+        engagements_dedup(read_table(spark, tables_dir, "listing_engagements"),
+                          ["user_id", "action_type", "event_ts"]),
         read_table(spark, tables_dir, "search_activity"),
         transactions_dedup(read_table(spark, tables_dir, "transactions")))
 

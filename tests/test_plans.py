@@ -78,6 +78,6 @@ def test_current_filter_and_partition_pruning_reach_the_snapshot_scan(spark, sf0
 
 def test_engagement_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(engagement.late_arrivals(spark, sf0001))
-    assert "ReadSchema: struct<engagement_id:bigint,user_id:bigint,listing_id:bigint" in plan
+    assert "ReadSchema: struct<engagement_id:bigint,event_ts:timestamp,ingested_at:timestamp>" in plan
     plan = _plan(engagement.dau_mau(spark, sf0001))
     assert "ReadSchema: struct<user_id:bigint,event_ts:timestamp>" in plan
