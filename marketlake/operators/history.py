@@ -77,6 +77,11 @@ def build_versions(obs: DataFrame, key: str, ts: str, tracked: list[str],
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def current_rows(history: DataFrame) -> DataFrame:
+    """The current version of every key; a NULL flag is not current."""
+    return history.filter(F.col("is_current"))
+
+
 def surrogate_key(key: str, valid_from: str = "valid_from"):
     """Lower-case hex md5 of '<key>:<microseconds of valid_from>', stable between runs."""
     return F.md5(F.concat_ws(":", F.col(key).cast("string"),
@@ -93,10 +98,10 @@ def merge_versions(history: DataFrame, obs: DataFrame, key: str, ts: str,
     """
     core = obs.columns
     batch_keys = obs.select(key).distinct()
-    current = history.filter(F.col("is_current"))
+    current = current_rows(history)
     seeds = current.join(batch_keys, key, "left_semi")
     untouched = history.join(
-        current.join(batch_keys, key, "left_semi").select(key, "valid_from").withColumn("__hit", F.lit(True)),
+        seeds.select(key, "valid_from").withColumn("__hit", F.lit(True)),
         [key, "valid_from"], "left").filter(F.col("__hit").isNull()).drop("__hit")
     rebuilt = build_versions(obs, key, ts, tracked,
                              seeds.select(*core, "valid_from", "row_num"))

@@ -53,6 +53,16 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "occurrence
             .filter(F.col(count_name) > 1))
 
 
+def duplicate_summary(duplicated: DataFrame) -> DataFrame:
+    """Number of duplicated keys (not rows) in the output of ``duplicate_keys``."""
+    return duplicated.agg(F.count(F.lit(1)).alias("duplicated_keys"))
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def duplicate_flag(df: DataFrame, keys: list[str], prefer: list[Column] | None = None) -> DataFrame:
     """Add ``duplicate_flag``: false for exactly one row per key, true for the others.
 

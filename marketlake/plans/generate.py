@@ -11,6 +11,7 @@ can be run through bronze, silver and gold like real extracts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -193,6 +194,17 @@ def generate_car_sales_table(spark: SparkSession, n: int, seed: int = 42) -> Dat
     return car_sales_from_range(spark.range(n), seed)
 
 
+def generate_table(spark: SparkSession, n: int, recipe: Callable[[DataFrame], DataFrame], path: str,
+                   partitions: int | None = None) -> int:
+    """Make ``n`` rows with a row recipe over ``spark.range`` and write them as Parquet.
+
+    The recipe maps a DataFrame of row ids (column ``id``) to the rows; with hash draws the
+    output does not depend on ``partitions``. Returns the number of rows written.
+    """
+    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
+    return write_counted(recipe(ids), path, "overwrite")
+
+
 def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(spark, f"generated/{name}")
     write_counted(df, folder, "overwrite")

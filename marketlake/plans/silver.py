@@ -17,7 +17,7 @@ from marketlake.config import AS_OF, BATCH_SPLIT
 from marketlake.functions import rules
 from marketlake.functions.timeutil import ts_literal, utc_date
 from marketlake.operators.contracts import accepted_rows, enforce_listings, enforce_users, rejected_rows
-from marketlake.operators.history import build_versions, merge_versions, surrogate_key
+from marketlake.operators.history import build_versions, current_rows, merge_versions, surrogate_key
 from marketlake.operators.quality import latest_per_key
 from marketlake.sources.sinks import write_counted, write_partitioned
 from marketlake.sources.storage import new_folder
@@ -76,7 +76,7 @@ def users_history(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def current_users(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The current version of every user."""
-    return users_history(user_dumps, as_of).filter(F.col("is_current"))
+    return current_rows(users_history(user_dumps, as_of))
 
 
 def merge_users(history: DataFrame, batch_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:

@@ -115,3 +115,14 @@ def test_latest_per_key_picks_first_by_order_then_values(spark):
                                "k int, t int, v string")
     out = quality.latest_per_key(df, ["k"], [-F.col("t")]).orderBy("k").collect()
     assert [(r.k, r.t, r.v) for r in out] == [(1, 5, "a"), (2, 1, None)]
+
+
+def test_duplicate_summary_counts_keys_not_rows(spark):
+    df = spark.createDataFrame([(1,), (1,), (1,), (2,), (2,), (3,)], "k int")
+    assert quality.duplicate_summary(quality.duplicate_keys(df, ["k"])).first().duplicated_keys == 2
+    assert quality.row_count(df).first().rows == 6
+
+
+def test_null_mask_keeps_rows(spark):
+    df = spark.createDataFrame([(1, None), (None, "a")], "a int, b string")
+    assert [tuple(r) for r in quality.null_mask(df).collect()] == [(False, True), (True, False)]

@@ -61,3 +61,10 @@ def test_car_sales_emails_have_no_spaces(spark):
     assert sales.filter(F.col("email").rlike(r"\s")).count() == 0
     assert sales.filter(~F.col("email").rlike(r"^[a-zà-ÿ.\-]+\.[0-9]{4}@[a-z.]+$")).count() == 0
     assert sales.filter(~F.col("address").contains("\n")).count() == 0
+
+
+def test_generate_table_writes_rows_from_a_recipe(spark, tmp_path):
+    path = str(tmp_path / "users")
+    written = generate.generate_table(spark, 321, lambda ids: generate.users_from_range(ids, seed=3), path, 5)
+    assert written == 321
+    assert _same(spark.read.parquet(path), generate.users_from_range(spark.range(321), seed=3))
