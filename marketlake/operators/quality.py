@@ -5,13 +5,22 @@ The completeness profile is one aggregate over one scan, whatever the number of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.rules import share_pct
 
 
+COMPLETENESS_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("missing", T.LongType()),
+    T.StructField("total_rows", T.LongType()),
+    T.StructField("completeness_pct", T.DoubleType()),
+])
+
+
 def _missing(df: DataFrame, name: str) -> Column:
     col = F.col(f"`{name}`")
     dtype = df.schema[name].dataType
@@ -20,14 +29,30 @@ def _missing(df: DataFrame, name: str) -> Column:
     return col.isNull()
 
 
+def missing_counts(df: DataFrame) -> list[Column]:
+    """Aggregates for the row count and the missing values of every column, by position."""
+    aggs = [F.count(F.lit(1)).alias("__total")]
+    return aggs + [F.count_if(_missing(df, c)).alias(f"__m{i}") for i, c in enumerate(df.columns)]
+
+
+def completeness_from_counts(spark: SparkSession, table_name: str, columns: list[str],
+                             counts: dict) -> DataFrame:
+    """The completeness report from counts gathered elsewhere (for example during a write)."""
+    total = int(counts["__total"])
+    rows = []
+    for i, c in enumerate(columns):
+        missing = int(counts[f"__m{i}"])
+        pct = None if total == 0 else 100.0 - 100.0 * missing / total
+        rows.append((table_name, c, missing, total, pct))
+    return spark.createDataFrame(rows, COMPLETENESS_SCHEMA)
+
+
 def completeness(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: missing (NULL, or NaN in float and double), total rows, percent.
 
     An empty or blank string counts as present. The percent is NULL for an empty table.
     """
-    aggs = [F.count(F.lit(1)).alias("__total")]
-    aggs += [F.count_if(_missing(df, c)).alias(f"__m{i}") for i, c in enumerate(df.columns)]
-    wide = df.agg(*aggs)
+    wide = df.agg(*missing_counts(df))
     pairs = ", ".join(f"'{c}', __m{i}" for i, c in enumerate(df.columns))
     long = wide.select(
         F.col("__total").alias("total_rows"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,13 +56,25 @@ def flag_batch(raw: DataFrame, table: BronzeTable, run_ts: datetime = RUN_TS,
 
 def ingest(spark: SparkSession, paths: list[str], table: BronzeTable, bronze_folder: str,
            reports_folder: str, run_ts: datetime = RUN_TS, source: str = SOURCE_SYSTEM) -> int:
-    """Land one batch of extract files in bronze and write its reports. Returns rows appended."""
+    """Land one batch of extract files in bronze and write its reports. Returns rows appended.
+
+    The raw files are scanned once: the completeness counts are observed while the flagged
+    batch is written, and the duplicated keys are read back from the written batch's flagged
+    rows (a pushed-down filter) rather than by shuffling the raw rows a second time.
+    """
     raw = read_merged(spark, paths)
     contracts.schema_drift(spark, table.name, raw, table.declared).write.mode("overwrite").parquet(
         f"{reports_folder}/schema_drift")
-    quality.completeness(raw, table.name).write.mode("overwrite").parquet(f"{reports_folder}/completeness")
-    quality.duplicate_keys(raw, table.keys).write.mode("overwrite").parquet(f"{reports_folder}/duplicate_keys")
-    return append(flag_batch(raw, table, run_ts, source), bronze_folder)
+    profile = Observation(f"profile_{table.name}")
+    flagged = flag_batch(raw, table, run_ts, source).observe(profile, *quality.missing_counts(raw))
+    rows = append(flagged, bronze_folder)
+    quality.completeness_from_counts(spark, table.name, raw.columns, profile.get).write.mode(
+        "overwrite").parquet(f"{reports_folder}/completeness")
+    batch = spark.read.parquet(bronze_folder).filter(
+        (F.col("load_timestamp") == ts_literal(run_ts)) & F.col("duplicate_flag"))
+    duplicated = batch.groupBy(*table.keys).agg((F.count(F.lit(1)) + 1).alias("occurrences"))
+    duplicated.write.mode("overwrite").parquet(f"{reports_folder}/duplicate_keys")
+    return rows
 
 
 def _run(spark: SparkSession, tables_dir: str, table: BronzeTable) -> DataFrame:

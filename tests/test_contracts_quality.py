@@ -126,3 +126,21 @@ def test_duplicate_summary_counts_keys_not_rows(spark):
 def test_null_mask_keeps_rows(spark):
     df = spark.createDataFrame([(1, None), (None, "a")], "a int, b string")
     assert [tuple(r) for r in quality.null_mask(df).collect()] == [(False, True), (True, False)]
+
+
+def test_bronze_ingest_reports_match_direct_computation(spark, sf0001, tmp_path):
+    from marketlake.plans import bronze
+
+    path = f"{sf0001}/user_dumps.parquet"
+    rows = bronze.ingest(spark, [path], bronze.USERS, str(tmp_path / "data"), str(tmp_path / "reports"))
+    raw = spark.read.parquet(path)
+    assert rows == raw.count()
+    observed = spark.read.parquet(str(tmp_path / "reports" / "completeness"))
+    direct = quality.completeness(raw, "user_dumps")
+    assert observed.exceptAll(direct).count() == 0 and direct.exceptAll(observed).count() == 0
+    dups = spark.read.parquet(str(tmp_path / "reports" / "duplicate_keys"))
+    expected = quality.duplicate_keys(raw, ["user_id", "extracted_at"])
+    assert dups.exceptAll(expected).count() == 0 and expected.exceptAll(dups).count() == 0
+    # A second batch appends and keeps the first.
+    bronze.ingest(spark, [path], bronze.USERS, str(tmp_path / "data"), str(tmp_path / "reports2"))
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 2 * rows
