@@ -138,3 +138,103 @@ def completeness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User keys that occur more than once within one extract."""
     return quality.duplicate_keys(read_table(spark, tables_dir, "user_dumps"), ["user_id", "extracted_at"])
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+USER_COLUMNS = ["user_id", "user_type", "registration_date", "email_verified", "location", "last_login", "email",
+                "phone_number", "first_name", "last_name", "state", "country", "extracted_at"]
+LISTING_COLUMNS = ["listing_id", "vehicle_id", "seller_id", "make", "model", "year", "price", "category", "is_used",
+                   "listing_date", "status", "location", "mileage", "condition", "is_featured", "seller_type",
+                   "zip_code", "state", "extracted_at"]
+
+
+def _flag_sql(table: str, columns: list[str], keys: list[str], first: list[str]) -> str:
+    rest = [c for c in columns if c not in keys]
+    order = ", ".join(first + [f"{c} ASC NULLS FIRST" for c in rest])
+    return f"""
+SELECT {", ".join(columns)}, TIMESTAMPTZ '2024-07-01 00:00:00+00' AS load_timestamp,
+       'Oracle Production Database' AS source_system,
+       row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {order}) > 1 AS duplicate_flag
+FROM {table}
+"""
+
+
+BRONZE_USERS_INGEST_SQL = _flag_sql("user_dumps", USER_COLUMNS, ["user_id", "extracted_at"],
+                                    ["last_login DESC NULLS LAST"])
+BRONZE_LISTINGS_INGEST_SQL = _flag_sql("listing_dumps", LISTING_COLUMNS, ["listing_id", "extracted_at"], [])
+
+COPY_OVERWRITE_SQL = "SELECT * FROM listing_dumps"
+
+DUPLICATE_KEYS_SQL = """
+SELECT user_id, extracted_at, count(*) AS occurrences FROM user_dumps GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+
+def _completeness_sql(table: str, columns: list[str], floats: set[str]) -> str:
+    parts = []
+    for c in columns:
+        missing = f"{c} IS NULL OR isnan({c})" if c in floats else f"{c} IS NULL"
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count_if({missing}) AS missing, "
+                     f"count(*) AS total_rows FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+COMPLETENESS_REPORT_SQL = f"""
+SELECT table_name, column_name, missing, total_rows,
+       100.0 - 100.0 * missing / NULLIF(total_rows, 0) AS completeness_pct
+FROM ({_completeness_sql("user_dumps", USER_COLUMNS, set())}
+      UNION ALL {_completeness_sql("listing_dumps", LISTING_COLUMNS, {"price"})})
+"""
+
+SCHEMA_ENFORCE_USERS_SQL = """
+SELECT user_id, user_type, CAST(TRY_STRPTIME(registration_date, '%Y-%m-%d') AS DATE) AS registration_date,
+       email_verified, location,
+       timezone('UTC', TRY_STRPTIME(last_login, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])) AS last_login,
+       email, phone_number, first_name, last_name, state, country, extracted_at,
+       problems, len(problems) = 0 AS accepted
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN user_id IS NULL THEN 'user_id:null' END,
+      CASE WHEN user_type IS NULL THEN 'user_type:null' END,
+      CASE WHEN registration_date IS NOT NULL AND TRY_STRPTIME(registration_date, '%Y-%m-%d') IS NULL
+           THEN 'registration_date:cast' END,
+      CASE WHEN registration_date IS NULL THEN 'registration_date:null' END,
+      CASE WHEN email_verified IS NULL THEN 'email_verified:null' END,
+      CASE WHEN last_login IS NOT NULL
+            AND TRY_STRPTIME(last_login, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NULL
+           THEN 'last_login:cast' END,
+      CASE WHEN extracted_at IS NULL THEN 'extracted_at:null' END], lambda x: x IS NOT NULL) AS problems
+  FROM user_dumps)
+"""
+
+SCHEMA_ENFORCE_LISTINGS_SQL = """
+SELECT listing_id, vehicle_id, seller_id, make, model, TRY_CAST(year AS INTEGER) AS year,
+       CASE WHEN NOT isnan(price) AND NOT isinf(price) AND CAST(TRY_CAST(price AS DECIMAL(12,2)) AS DOUBLE) = price
+            THEN TRY_CAST(price AS DECIMAL(12,2)) END AS price,
+       category, is_used, CAST(TRY_STRPTIME(listing_date, '%Y-%m-%d') AS DATE) AS listing_date, status, location,
+       TRY_CAST(mileage AS INTEGER) AS mileage, condition, is_featured, seller_type, zip_code, state, extracted_at,
+       problems, len(problems) = 0 AS accepted
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN listing_id IS NULL THEN 'listing_id:null' END,
+      CASE WHEN vehicle_id IS NULL THEN 'vehicle_id:null' END,
+      CASE WHEN seller_id IS NULL THEN 'seller_id:null' END,
+      CASE WHEN make IS NULL THEN 'make:null' END,
+      CASE WHEN model IS NULL THEN 'model:null' END,
+      CASE WHEN year IS NOT NULL AND TRY_CAST(year AS INTEGER) IS NULL THEN 'year:cast' END,
+      CASE WHEN year IS NULL THEN 'year:null' END,
+      CASE WHEN price IS NOT NULL AND (isnan(price) OR isinf(price)
+                OR TRY_CAST(price AS DECIMAL(12,2)) IS NULL
+                OR CAST(TRY_CAST(price AS DECIMAL(12,2)) AS DOUBLE) <> price) THEN 'price:cast' END,
+      CASE WHEN price IS NULL THEN 'price:null' END,
+      CASE WHEN category IS NULL THEN 'category:null' END,
+      CASE WHEN is_used IS NULL THEN 'is_used:null' END,
+      CASE WHEN listing_date IS NOT NULL AND TRY_STRPTIME(listing_date, '%Y-%m-%d') IS NULL
+           THEN 'listing_date:cast' END,
+      CASE WHEN listing_date IS NULL THEN 'listing_date:null' END,
+      CASE WHEN status IS NULL THEN 'status:null' END,
+      CASE WHEN mileage IS NOT NULL AND TRY_CAST(mileage AS INTEGER) IS NULL THEN 'mileage:cast' END],
+      lambda x: x IS NOT NULL) AS problems
+  FROM listing_dumps)
+"""

@@ -383,3 +383,6 @@ WITH per AS (
 SELECT listing_id, extracted_at AS changed_at, CAST(round(price, 2) AS DECIMAL(12,2)) AS price
 FROM flagged WHERE prev IS NULL OR prev <> price
 """
+
+# Merging the later batch into stored history must give the rebuild over all extracts.
+SILVER_USERS_MERGE_SQL = SILVER_USERS_SQL

@@ -95,3 +95,31 @@ def trending_searches_stream(spark: SparkSession, tables_dir: str, k: int = 3) -
     stream = read_stream_table(spark, tables_dir, "search_activity", max_files_per_trigger=1)
     run_to_changelog(hourly_query_counts(stream), f"{folder}/log", f"{folder}/checkpoint")
     return trending_result(spark, f"{folder}/log", k)
+
+
+# --- reference SQL (DuckDB): the final result of each stream equals these batch answers ----
+
+ENGAGEMENT_COUNTS_STREAM_SQL = """
+SELECT listing_id, time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_ts)) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_ts)) + INTERVAL 1 HOUR AS window_end,
+       action_type, count(DISTINCT engagement_id) AS engagements
+FROM (SELECT DISTINCT ON (engagement_id) * FROM listing_engagements ORDER BY engagement_id, ingested_at)
+GROUP BY ALL
+"""
+
+DAU_STREAM_SQL = """
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT engagement_id) AS engagements
+FROM listing_engagements GROUP BY 1 HAVING count(user_id) > 0
+"""
+
+TRENDING_SEARCHES_STREAM_SQL = """
+SELECT * FROM (
+  SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY searches DESC, search_query)
+                            AS INTEGER) AS rnk, search_query, searches
+  FROM (SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_ts)) AS window_start, q AS search_query,
+               count(*) AS searches
+        FROM (SELECT event_ts, lower(regexp_replace(search_query, '^\\s+|\\s+$', '', 'g')) AS q FROM search_activity)
+        WHERE q IS NOT NULL AND q <> '' GROUP BY 1, 2))
+WHERE rnk <= 3
+"""

@@ -94,3 +94,14 @@ def price_drop_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_stream_table(spark, tables_dir, "pricing_history", max_files_per_trigger=1)
     run_alerts(stream, f"{folder}/log", f"{folder}/checkpoint")
     return current_alerts(spark, f"{folder}/log")
+
+
+# --- reference SQL (DuckDB): the final alerts equal every drop of the whole table ----------
+
+PRICE_DROP_ALERTS_STREAM_SQL = """
+SELECT listing_id, changed_at AS dropped_at, prev_price AS old_price, price AS new_price,
+       CAST(prev_price - price AS DOUBLE) * 100.0 / CAST(prev_price AS DOUBLE) AS drop_pct
+FROM (SELECT *, lag(price) OVER (PARTITION BY listing_id ORDER BY changed_at) AS prev_price
+      FROM (SELECT DISTINCT listing_id, changed_at, price FROM pricing_history WHERE price IS NOT NULL))
+WHERE price < prev_price
+"""
