@@ -386,3 +386,4 @@ FROM flagged WHERE prev IS NULL OR prev <> price
 
 # Merging the later batch into stored history must give the rebuild over all extracts.
 SILVER_USERS_MERGE_SQL = SILVER_USERS_SQL
+SILVER_USERS_REBUILD_SQL = SILVER_USERS_SQL
