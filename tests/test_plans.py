@@ -39,7 +39,8 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 @pytest.mark.parametrize("name", ["silver_listings", "dim_user", "price_drop_engagement", "engagement_sessions",
-                                  "co_engaged_listings", "dau_mau", "revenue_rollup", "price_position"])
+                                  "co_engaged_listings", "dau_mau", "revenue_rollup", "price_position",
+                                  "approx_top_queries", "recommendation_conversion", "user_geography"])
 def test_plans_have_no_python_or_cartesian_nodes(spark, sf0001, name):
     fn = {"silver_listings": lambda s, d: silver.listings_current(s.read.parquet(f"{d}/listing_dumps.parquet")),
           "dim_user": lambda s, d: gold.user_dimension(silver.current_users(s.read.parquet(f"{d}/user_dumps.parquet"))),
@@ -48,7 +49,10 @@ def test_plans_have_no_python_or_cartesian_nodes(spark, sf0001, name):
           "co_engaged_listings": engagement.co_engaged_listings,
           "dau_mau": engagement.dau_mau,
           "revenue_rollup": sales.revenue_rollup,
-          "price_position": pricing.price_position}[name]
+          "price_position": pricing.price_position,
+          "approx_top_queries": engagement.approx_top_queries,
+          "recommendation_conversion": engagement.recommendation_conversion,
+          "user_geography": users.user_geography}[name]
     plan = _plan(fn(spark, sf0001))
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plan contains {node}"
