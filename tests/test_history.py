@@ -89,3 +89,42 @@ def test_cleaning_twice_equals_once(spark, sf0001):
     twice = once.select(rules.clean_email("e").alias("e"), rules.clean_phone("p").alias("p"),
                         rules.default_first_name("f").alias("f"))
     assert once.exceptAll(twice).count() == 0
+
+
+def _python_versions(rows):
+    """Plain-Python type 2 history of (key, value, extra, day) rows, one row per key and day."""
+    out = []
+    by_key = {}
+    for k, v, extra, day in sorted(rows, key=lambda r: (r[0], r[3])):
+        by_key.setdefault(k, []).append((v, extra, day))
+    for k, obs in by_key.items():
+        runs = []
+        for v, extra, day in obs:
+            if runs and runs[-1]["v"] == v:
+                runs[-1].update(extra=extra)
+            else:
+                runs.append({"v": v, "extra": extra, "from": day})
+        for i, r in enumerate(runs):
+            to = runs[i + 1]["from"] if i + 1 < len(runs) else None
+            out.append((k, r["v"], r["extra"], r["from"], to, to is None, i + 1))
+    return sorted(out, key=lambda r: (r[0], r[3]))
+
+
+def test_versions_match_python_on_random_sequences(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    observation = st.tuples(st.integers(1, 3), st.sampled_from(["A", "B", None]), st.sampled_from(["x", "y"]),
+                            st.integers(1, 12))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(observation, min_size=1, max_size=12, unique_by=lambda r: (r[0], r[3])))
+    def check(rows):
+        df = spark.createDataFrame([(k, v, e, _ts(d)) for k, v, e, d in rows],
+                                   "k long, v string, extra string, ts timestamp")
+        got = sorted(((r.k, r.v, r.extra, r.valid_from.day, r.valid_to.day if r.valid_to else None,
+                       r.is_current, r.row_num) for r in build_versions(df, "k", "ts", ["v"]).collect()),
+                     key=lambda r: (r[0], r[3]))
+        assert got == _python_versions(rows)
+
+    check()

@@ -85,3 +85,16 @@ def test_engagement_scan_reads_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<engagement_id:bigint,event_ts:timestamp,ingested_at:timestamp>" in plan
     plan = _plan(engagement.dau_mau(spark, sf0001))
     assert "ReadSchema: struct<user_id:bigint,event_ts:timestamp>" in plan
+
+
+def test_user_dimension_adds_no_shuffle(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/user_dumps.parquet")
+    base = _plan(silver.current_users(raw)).count("Exchange")
+    assert _plan(gold.user_dimension(silver.current_users(raw))).count("Exchange") == base
+
+
+@pytest.mark.parametrize("fn,col", [(inventory.new_used_split, "pct"), (inventory.seller_type_distribution, "pct"),
+                                    (sales.payment_methods, "pct")])
+def test_shares_sum_to_100(spark, sf0001, fn, col):
+    total = fn(spark, sf0001).agg(F.sum(col)).first()[0]
+    assert abs(total - 100.0) < 1e-9
