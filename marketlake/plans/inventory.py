@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.config import AS_OF
@@ -24,7 +24,8 @@ def silver_listings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_share(counts: DataFrame, count_col: str = "listings") -> DataFrame:
-    total = F.sum(count_col).over(Window.partitionBy())
+    """Add each group's percent of the total; the total is a scalar subquery over the groups."""
+    total = counts.agg(F.sum(count_col)).scalar()
     return counts.withColumn("pct", rules.share_pct(F.col(count_col), total))
 
 

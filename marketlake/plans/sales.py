@@ -6,7 +6,7 @@ keeps one row per id (reduced map-side), then aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import rules
@@ -56,7 +56,7 @@ def delivery_request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_mix(tx: DataFrame) -> DataFrame:
     per = tx.groupBy("payment_method").agg(F.count(F.lit(1)).alias("sales"), _revenue().alias("revenue"))
-    total = F.sum("sales").over(Window.partitionBy())
+    total = per.agg(F.sum("sales")).scalar()
     return per.select("payment_method", "sales", rules.share_pct(F.col("sales"), total).alias("pct"), "revenue")
 
 
