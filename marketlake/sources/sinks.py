@@ -6,12 +6,15 @@ costs no second pass over the data.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def _normalise(path: str) -> tuple[str, str]:
     parsed = urlparse(path)
@@ -36,7 +39,9 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("wrote %d rows to %s (%s)", rows, path, mode)
+    return rows
 
 
 def copy_overwrite(spark: SparkSession, source: str, target: str) -> tuple[int, DataFrame]:
@@ -48,6 +53,7 @@ def copy_overwrite(spark: SparkSession, source: str, target: str) -> tuple[int,
     if paths_overlap(source, target):
         raise ValueError(f"target {target!r} overlaps source {source!r}; refusing to overwrite")
     rows = write_counted(spark.read.parquet(source), target, "overwrite")
+    log.info("copied %d rows from %s to %s", rows, source, target)
     return rows, spark.read.parquet(target)
 
 

@@ -144,3 +144,21 @@ def test_bronze_ingest_reports_match_direct_computation(spark, sf0001, tmp_path)
     # A second batch appends and keeps the first.
     bronze.ingest(spark, [path], bronze.USERS, str(tmp_path / "data"), str(tmp_path / "reports2"))
     assert spark.read.parquet(str(tmp_path / "data")).count() == 2 * rows
+
+
+def test_copy_overwrite_replaces_target_and_refuses_overlap(spark, sf0001, tmp_path):
+    import pytest
+
+    from marketlake.sources import sinks
+
+    source = f"{sf0001}/listing_dumps.parquet"
+    target = str(tmp_path / "copy")
+    spark.range(3).write.parquet(target)
+    rows, copy = sinks.copy_overwrite(spark, source, target)
+    raw = spark.read.parquet(source)
+    assert rows == raw.count()
+    assert copy.exceptAll(raw).count() == 0 and raw.exceptAll(copy).count() == 0
+    with pytest.raises(ValueError):
+        sinks.copy_overwrite(spark, source, source)
+    with pytest.raises(ValueError):
+        sinks.copy_overwrite(spark, str(tmp_path), target)
