@@ -63,17 +63,17 @@ def ingest(spark: SparkSession, paths: list[str], table: BronzeTable, bronze_fol
     rows (a pushed-down filter) rather than by shuffling the raw rows a second time.
     """
     raw = read_merged(spark, paths)
-    contracts.schema_drift(spark, table.name, raw, table.declared).write.mode("overwrite").parquet(
+    contracts.schema_drift(spark, table.name, raw, table.declared).write.mode("errorifexists").parquet(
         f"{reports_folder}/schema_drift")
     profile = Observation(f"profile_{table.name}")
     flagged = flag_batch(raw, table, run_ts, source).observe(profile, *quality.missing_counts(raw))
     rows = append(flagged, bronze_folder)
     quality.completeness_from_counts(spark, table.name, raw.columns, profile.get).write.mode(
-        "overwrite").parquet(f"{reports_folder}/completeness")
+        "errorifexists").parquet(f"{reports_folder}/completeness")
     batch = spark.read.parquet(bronze_folder).filter(
         (F.col("load_timestamp") == ts_literal(run_ts)) & F.col("duplicate_flag"))
     duplicated = batch.groupBy(*table.keys).agg((F.count(F.lit(1)) + 1).alias("occurrences"))
-    duplicated.write.mode("overwrite").parquet(f"{reports_folder}/duplicate_keys")
+    duplicated.write.mode("errorifexists").parquet(f"{reports_folder}/duplicate_keys")
     return rows
 
 
@@ -114,8 +114,8 @@ def _enforced(spark: SparkSession, tables_dir: str, name: str, enforce) -> DataF
     raw = read_table(spark, tables_dir, name)
     enforced = enforce(raw)
     folder = new_folder(spark, f"typed/{name}")
-    write_counted(contracts.accepted_rows(enforced), f"{folder}/accepted", "overwrite")
-    write_counted(contracts.rejected_rows(enforced), f"{folder}/quarantine", "overwrite")
+    write_counted(contracts.accepted_rows(enforced), f"{folder}/accepted", "errorifexists")
+    write_counted(contracts.rejected_rows(enforced), f"{folder}/quarantine", "errorifexists")
     return enforced
 
 

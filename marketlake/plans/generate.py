@@ -202,12 +202,12 @@ def generate_table(spark: SparkSession, n: int, recipe: Callable[[DataFrame], Da
     output does not depend on ``partitions``. Returns the number of rows written.
     """
     ids = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
-    return write_counted(recipe(ids), path, "overwrite")
+    return write_counted(recipe(ids), path, "errorifexists")
 
 
 def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(spark, f"generated/{name}")
-    write_counted(df, folder, "overwrite")
+    write_counted(df, folder, "errorifexists")
     return spark.read.parquet(folder)
 
 

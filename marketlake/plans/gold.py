@@ -69,7 +69,7 @@ def dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the user dimension from the raw user extracts."""
     dim = user_dimension(current_users(read_table(spark, tables_dir, "user_dumps")))
     folder = new_folder(spark, "gold/dim_user")
-    write_counted(dim, folder, "overwrite")
+    write_counted(dim, folder, "errorifexists")
     return spark.read.parquet(folder)
 
 
@@ -77,7 +77,7 @@ def dim_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the listing dimension from the raw listing extracts."""
     dim = listing_dimension(listings_current(read_table(spark, tables_dir, "listing_dumps")))
     folder = new_folder(spark, "gold/dim_listing")
-    write_counted(dim, folder, "overwrite")
+    write_counted(dim, folder, "errorifexists")
     return spark.read.parquet(folder)
 
 

@@ -111,7 +111,7 @@ def silver_users_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild user history from all raw extracts; quarantine failures; write a new snapshot."""
     raw = read_table(spark, tables_dir, "user_dumps")
     quarantine = new_folder(spark, "silver/users_quarantine")
-    write_counted(rejected_rows(enforce_users(raw)), quarantine, "overwrite")
+    write_counted(rejected_rows(enforce_users(raw)), quarantine, "errorifexists")
     folder = write_user_snapshot(spark, users_history(raw))
     return read_user_snapshot(spark, folder)
 
@@ -171,9 +171,9 @@ def silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the current listing table; quarantine rows that fail typing; write both."""
     raw = read_table(spark, tables_dir, "listing_dumps")
     write_counted(rejected_rows(enforce_listings(raw)), new_folder(spark, "silver/listings_quarantine"),
-                  "overwrite")
+                  "errorifexists")
     folder = new_folder(spark, "silver/listings")
-    write_counted(listings_current(raw), folder, "overwrite")
+    write_counted(listings_current(raw), folder, "errorifexists")
     return spark.read.parquet(folder).select(*LISTING_COLUMNS)
 
 
@@ -208,7 +208,7 @@ def derive_price_history(listing_dumps: DataFrame) -> DataFrame:
 def pricing_history_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derive and write the price history of every listing; return it read back."""
     folder = new_folder(spark, "silver/pricing_history")
-    write_counted(derive_price_history(read_table(spark, tables_dir, "listing_dumps")), folder, "overwrite")
+    write_counted(derive_price_history(read_table(spark, tables_dir, "listing_dumps")), folder, "errorifexists")
     return spark.read.parquet(folder)
 
 

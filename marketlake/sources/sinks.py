@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,17 +45,40 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by: list[str] |
     return rows
 
 
+def replace_dataset(df: DataFrame, target: str) -> tuple[int, str]:
+    """Make ``df`` the content of ``target`` without deleting anything.
+
+    The rows go to a new snapshot folder under ``target`` and the snapshot is then appended to
+    the target's manifest; readers (``read_current``) follow the newest manifest entry, so the
+    replacement becomes visible at once, only after the rows are fully written, and earlier
+    snapshots stay readable until a retention job removes them.
+    """
+    snapshot = f"{target.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
+    rows = write_counted(df, snapshot, "errorifexists")
+    spark = df.sparkSession
+    entry = spark.range(1).select(F.lit(snapshot).alias("snapshot"), F.lit(rows).cast("long").alias("rows"),
+                                  F.current_timestamp().alias("written_at"))
+    entry.write.mode("append").parquet(f"{target.rstrip('/')}/manifest")
+    return rows, snapshot
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The newest snapshot registered in a dataset's manifest."""
+    manifest = spark.read.parquet(f"{target.rstrip('/')}/manifest")
+    newest = manifest.orderBy(F.col("written_at").desc(), F.col("snapshot").desc()).select("snapshot").first()
+    return spark.read.parquet(newest["snapshot"])
+
+
 def copy_overwrite(spark: SparkSession, source: str, target: str) -> tuple[int, DataFrame]:
-    """Copy a dataset to ``target``, replacing what was there; return the row count and the copy.
+    """Copy a dataset to ``target``, replacing its current content; return the row count and the copy.
 
-    A target that overlaps the source is refused: overwriting a path that the same plan reads
-    would delete the input before it is read.
+    A target that overlaps the source is refused: the copy would read what it replaces.
     """
     if paths_overlap(source, target):
-        raise ValueError(f"target {target!r} overlaps source {source!r}; refusing to overwrite")
-    rows = write_counted(spark.read.parquet(source), target, "overwrite")
+        raise ValueError(f"target {target!r} overlaps source {source!r}; refusing to copy")
+    rows, _ = replace_dataset(spark.read.parquet(source), target)
     log.info("copied %d rows from %s to %s", rows, source, target)
-    return rows, spark.read.parquet(target)
+    return rows, read_current(spark, target)
 
 
 def append(df: DataFrame, path: str) -> int:
@@ -62,7 +86,7 @@ def append(df: DataFrame, path: str) -> int:
     return write_counted(df, path, "append")
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite") -> int:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "errorifexists") -> int:
     """Write in directories by ``partition_cols``.
 
     Rows are rebalanced on the partition columns first, so each directory gets few files,

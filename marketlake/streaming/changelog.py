@@ -1,8 +1,9 @@
 """Changelog sink for streaming aggregates.
 
-Each micro-batch writes the rows it updated into its own ``batch_id=<n>`` folder, replacing
-that folder if the batch is retried after a failure, so the sink is idempotent and a restart
-from the checkpoint neither loses nor repeats a batch. The current result is the newest row
+Each micro-batch writes the rows it updated into its own ``batch_id=<n>`` folder. A batch
+retried after a failure replays the same input and replaces only that folder, which this
+sink itself created for that batch id; so the sink is idempotent and a restart from the
+checkpoint neither loses nor repeats a batch. The current result is the newest row
 of every key. A compaction job can fold old batches into one snapshot with ``latest_rows``.
 """
 

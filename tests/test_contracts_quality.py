@@ -153,11 +153,12 @@ def test_copy_overwrite_replaces_target_and_refuses_overlap(spark, sf0001, tmp_p
 
     source = f"{sf0001}/listing_dumps.parquet"
     target = str(tmp_path / "copy")
-    spark.range(3).write.parquet(target)
+    sinks.replace_dataset(spark.range(3), target)
     rows, copy = sinks.copy_overwrite(spark, source, target)
     raw = spark.read.parquet(source)
     assert rows == raw.count()
     assert copy.exceptAll(raw).count() == 0 and raw.exceptAll(copy).count() == 0
+    assert sinks.read_current(spark, target).count() == rows
     with pytest.raises(ValueError):
         sinks.copy_overwrite(spark, source, source)
     with pytest.raises(ValueError):
