@@ -330,14 +330,18 @@ FROM versions
 
 CURRENT_USERS_SQL = f"SELECT * FROM ({SILVER_USERS_SQL}) WHERE is_current"
 
+_SPLIT = "TIMESTAMPTZ '2024-06-16 00:00:00+00'"
+_HISTORY_BEFORE_SPLIT = SILVER_USERS_SQL.replace("FROM user_dumps", f"FROM user_dumps WHERE extracted_at < {_SPLIT}")
+_BATCH_FROM_SPLIT = USER_OBSERVATIONS_SQL.replace("FROM user_dumps",
+                                                  f"FROM user_dumps WHERE extracted_at >= {_SPLIT}")
+
 CHANGED_USERS_SQL = f"""
 WITH cur AS (
-  SELECT * FROM ({SILVER_USERS_SQL.replace('FROM user_dumps', "FROM user_dumps WHERE extracted_at < TIMESTAMPTZ '2024-06-16 00:00:00+00'")})
-  WHERE is_current
+  SELECT * FROM ({_HISTORY_BEFORE_SPLIT}) WHERE is_current
 ), batch AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY extracted_at) AS rn
-    FROM ({USER_OBSERVATIONS_SQL.replace('FROM user_dumps', "FROM user_dumps WHERE extracted_at >= TIMESTAMPTZ '2024-06-16 00:00:00+00'")})
+    FROM ({_BATCH_FROM_SPLIT})
   ) WHERE rn = 1
 ), pairs AS (
   SELECT b.user_id, b.extracted_at AS batch_extracted_at,
