@@ -174,6 +174,26 @@ def enforce_listings(raw: DataFrame) -> DataFrame:
     return out.withColumn("accepted", F.size("problems") == 0)
 
 
+def write_typed(enforced: DataFrame, folder: str) -> int:
+    """Write typed rows once, in ``accepted=true`` (the typed table) and ``accepted=false``
+    (the quarantine, with reasons) directories, so both come from a single pass."""
+    from marketlake.sources.sinks import write_partitioned
+
+    return write_partitioned(enforced, folder, ["accepted"])
+
+
+def read_typed(spark: SparkSession, folder: str, accepted: bool = True) -> DataFrame:
+    """Accepted rows (typed table) or rejected rows (quarantine) of a typed folder."""
+    rows = read_typed_all(spark, folder).filter(F.col("accepted") == F.lit(accepted))
+    return rows.drop("problems", "accepted") if accepted else rows
+
+
+def read_typed_all(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of a typed folder; the directory value of ``accepted`` is read back as a boolean."""
+    rows = spark.read.parquet(folder)
+    return rows.withColumn("accepted", F.col("accepted").cast("boolean"))
+
+
 def accepted_rows(enforced: DataFrame) -> DataFrame:
     return enforced.filter(F.col("accepted")).drop("problems", "accepted")
 

@@ -114,9 +114,8 @@ def _enforced(spark: SparkSession, tables_dir: str, name: str, enforce) -> DataF
     raw = read_table(spark, tables_dir, name)
     enforced = enforce(raw)
     folder = new_folder(spark, f"typed/{name}")
-    write_counted(contracts.accepted_rows(enforced), f"{folder}/accepted", "errorifexists")
-    write_counted(contracts.rejected_rows(enforced), f"{folder}/quarantine", "errorifexists")
-    return enforced
+    contracts.write_typed(enforced, folder)
+    return contracts.read_typed_all(spark, folder).select(*enforced.columns)
 
 
 def schema_enforce_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.config import AS_OF, BATCH_SPLIT
 from marketlake.functions import rules
 from marketlake.functions.timeutil import ts_literal, utc_date
-from marketlake.operators.contracts import accepted_rows, enforce_listings, enforce_users, rejected_rows
+from marketlake.operators.contracts import accepted_rows, enforce_listings, enforce_users, read_typed, write_typed
 from marketlake.operators.history import build_versions, current_rows, merge_versions, surrogate_key
 from marketlake.operators.quality import latest_per_key
 from marketlake.sources.sinks import write_counted, write_partitioned
@@ -43,7 +43,12 @@ def user_observations(user_dumps: DataFrame) -> DataFrame:
     Within an extract the row with the greatest last_login wins (NULL lowest), then the row
     with the smallest other columns in table order, NULL first.
     """
-    typed = accepted_rows(enforce_users(user_dumps)).select(*USER_CORE)
+    return observations_from_typed(accepted_rows(enforce_users(user_dumps)))
+
+
+def observations_from_typed(typed: DataFrame) -> DataFrame:
+    """One cleaned observation per (user_id, extracted_at) from accepted, typed user rows."""
+    typed = typed.select(*USER_CORE)
     newest_login = F.coalesce(-F.unix_micros("last_login"), F.lit(2**63 - 1))
     one = latest_per_key(typed, ["user_id", "extracted_at"], [newest_login])
     return one.withColumns({
@@ -74,6 +79,12 @@ def users_history(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return enrich_users(versions, as_of)
 
 
+def history_from_typed(typed: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Type 2 user history from accepted, typed user rows."""
+    versions = build_versions(observations_from_typed(typed), "user_id", "extracted_at", USER_TRACKED)
+    return enrich_users(versions, as_of)
+
+
 def current_users(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The current version of every user."""
     return current_rows(users_history(user_dumps, as_of))
@@ -110,9 +121,9 @@ def read_user_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def silver_users_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild user history from all raw extracts; quarantine failures; write a new snapshot."""
     raw = read_table(spark, tables_dir, "user_dumps")
-    quarantine = new_folder(spark, "silver/users_quarantine")
-    write_counted(rejected_rows(enforce_users(raw)), quarantine, "errorifexists")
-    folder = write_user_snapshot(spark, users_history(raw))
+    typed = new_folder(spark, "typed/user_dumps")
+    write_typed(enforce_users(raw), typed)
+    folder = write_user_snapshot(spark, history_from_typed(read_typed(spark, typed)))
     return read_user_snapshot(spark, folder)
 
 
@@ -152,7 +163,12 @@ def listings_current(listing_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame
 
     Ties go to the smallest other columns in table order, NULL first.
     """
-    typed = accepted_rows(enforce_listings(listing_dumps))
+    return latest_listings(accepted_rows(enforce_listings(listing_dumps)), as_of)
+
+
+def latest_listings(typed: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """The current listing table from accepted, typed listing rows."""
+    typed = typed.select(*[c for c in typed.columns if c not in ("problems", "accepted")])
     latest = latest_per_key(typed, ["listing_id"], [-F.unix_micros("extracted_at")])
     status = rules.normalise_status("status")
     out = latest.withColumns({
@@ -170,10 +186,10 @@ def listings_current(listing_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame
 def silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the current listing table; quarantine rows that fail typing; write both."""
     raw = read_table(spark, tables_dir, "listing_dumps")
-    write_counted(rejected_rows(enforce_listings(raw)), new_folder(spark, "silver/listings_quarantine"),
-                  "errorifexists")
+    typed = new_folder(spark, "typed/listing_dumps")
+    write_typed(enforce_listings(raw), typed)
     folder = new_folder(spark, "silver/listings")
-    write_counted(listings_current(raw), folder, "errorifexists")
+    write_counted(latest_listings(read_typed(spark, typed)), folder, "errorifexists")
     return spark.read.parquet(folder).select(*LISTING_COLUMNS)
 
 

@@ -163,3 +163,16 @@ def test_copy_overwrite_replaces_target_and_refuses_overlap(spark, sf0001, tmp_p
         sinks.copy_overwrite(spark, source, source)
     with pytest.raises(ValueError):
         sinks.copy_overwrite(spark, str(tmp_path), target)
+
+
+def test_typed_folder_holds_accepted_and_quarantine_from_one_pass(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/user_dumps.parquet")
+    enforced = contracts.enforce_users(raw)
+    folder = str(tmp_path / "typed")
+    assert contracts.write_typed(enforced, folder) == raw.count()
+    accepted = contracts.read_typed(spark, folder)
+    rejected = contracts.read_typed(spark, folder, accepted=False)
+    assert accepted.count() + rejected.count() == raw.count()
+    assert "problems" not in accepted.columns
+    assert rejected.filter(F.size("problems") == 0).count() == 0
+    assert accepted.schema["registration_date"].dataType == T.DateType()
