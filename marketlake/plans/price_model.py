@@ -3,8 +3,9 @@
 Training rows are sales (one per transaction, with a price) joined to the sold listing's
 make, model, year, mileage and condition. The model is a regularised linear regression on
 the log of the sale price, with one-hot make, make-model and condition, vehicle age,
-log mileage and a used flag, fitted with Spark ML (distributed gradient steps over the
-training rows). Estimates are made for every active listing.
+log mileage and a used flag, fitted with Spark ML: with up to a few thousand features the
+solver forms the normal equations in one distributed aggregation over the training rows.
+Estimates are made for every active listing.
 """
 
 from __future__ import annotations
@@ -48,7 +49,9 @@ def training_rows(transactions: DataFrame, listings: DataFrame, as_of: date = AS
 
 
 def fit_price_model(train: DataFrame, reg_param: float = 0.05) -> PipelineModel:
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all categorical columns: their vocabularies are learned in one pass.
+    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                                 outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features"))
@@ -69,7 +72,7 @@ def estimate(model: PipelineModel, listings: DataFrame, as_of: date = AS_OF) ->
 
 
 def absolute_error(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Mean absolute error in euros of a model on labelled rows, next to a median baseline."""
+    """Mean absolute error in euros of a model on labelled rows, with the median price for scale."""
     scored = model.transform(rows)
     actual, predicted = F.exp("label"), F.exp("prediction")
     return scored.agg(F.avg(F.abs(actual - predicted)).alias("mae"),
