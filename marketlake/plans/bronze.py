@@ -56,13 +56,19 @@ def flag_batch(raw: DataFrame, table: BronzeTable, run_ts: datetime = RUN_TS,
 
 def ingest(spark: SparkSession, paths: list[str], table: BronzeTable, bronze_folder: str,
            reports_folder: str, run_ts: datetime = RUN_TS, source: str = SOURCE_SYSTEM) -> int:
-    """Land one batch of extract files in bronze and write its reports. Returns rows appended.
+    """Land one batch of extract files in bronze and write its reports. Returns rows appended."""
+    return append_batch(spark, read_merged(spark, paths), table, bronze_folder, reports_folder, run_ts, source)
 
-    The raw files are scanned once: the completeness counts are observed while the flagged
+
+def append_batch(spark: SparkSession, raw: DataFrame, table: BronzeTable, bronze_folder: str,
+                 reports_folder: str, run_ts: datetime = RUN_TS, source: str = SOURCE_SYSTEM) -> int:
+    """Land one batch of raw rows in bronze and write its reports. Returns rows appended.
+
+    The raw rows are scanned once: the completeness counts are observed while the flagged
     batch is written, and the duplicated keys are read back from the written batch's flagged
     rows (a pushed-down filter) rather than by shuffling the raw rows a second time.
+    ``run_ts`` identifies the batch in bronze, so each batch needs its own.
     """
-    raw = read_merged(spark, paths)
     contracts.schema_drift(spark, table.name, raw, table.declared).write.mode("errorifexists").parquet(
         f"{reports_folder}/schema_drift")
     profile = Observation(f"profile_{table.name}")

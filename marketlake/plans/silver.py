@@ -92,8 +92,13 @@ def current_users(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def merge_users(history: DataFrame, batch_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Apply a batch of raw user extracts to stored (enriched) history."""
+    return merge_typed_users(history, accepted_rows(enforce_users(batch_dumps)), as_of)
+
+
+def merge_typed_users(history: DataFrame, typed_batch: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Apply a batch of accepted, typed user rows to stored (enriched) history."""
     core = history.select(*USER_CORE, "valid_from", "valid_to", "is_current", "row_num")
-    merged = merge_versions(core, user_observations(batch_dumps), "user_id", "extracted_at", USER_TRACKED)
+    merged = merge_versions(core, observations_from_typed(typed_batch), "user_id", "extracted_at", USER_TRACKED)
     return enrich_users(merged, as_of)
 
 
@@ -166,10 +171,23 @@ def listings_current(listing_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame
     return latest_listings(accepted_rows(enforce_listings(listing_dumps)), as_of)
 
 
+def latest_typed_listings(typed: DataFrame) -> DataFrame:
+    """The latest accepted, typed row per listing.
+
+    Taking the latest is associative, so the latest rows of earlier batches united with a
+    new batch's rows give the same result as all batches together.
+    """
+    typed = typed.select(*[c for c in typed.columns if c not in ("problems", "accepted")])
+    return latest_per_key(typed, ["listing_id"], [-F.unix_micros("extracted_at")])
+
+
 def latest_listings(typed: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The current listing table from accepted, typed listing rows."""
-    typed = typed.select(*[c for c in typed.columns if c not in ("problems", "accepted")])
-    latest = latest_per_key(typed, ["listing_id"], [-F.unix_micros("extracted_at")])
+    return derive_listings(latest_typed_listings(typed), as_of)
+
+
+def derive_listings(latest: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Derived listing columns over one latest typed row per listing."""
     status = rules.normalise_status("status")
     out = latest.withColumns({
         "user_id": rules.seller_user_id("seller_id"),

@@ -45,7 +45,7 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by: list[str] |
     return rows
 
 
-def replace_dataset(df: DataFrame, target: str) -> tuple[int, str]:
+def replace_dataset(df: DataFrame, target: str, partition_by: list[str] | None = None) -> tuple[int, str]:
     """Make ``df`` the content of ``target`` without deleting anything.
 
     The rows go to a new snapshot folder under ``target`` and the snapshot is then appended to
@@ -54,7 +54,10 @@ def replace_dataset(df: DataFrame, target: str) -> tuple[int, str]:
     snapshots stay readable until a retention job removes them.
     """
     snapshot = f"{target.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
-    rows = write_counted(df, snapshot, "errorifexists")
+    if partition_by:
+        rows = write_partitioned(df, snapshot, partition_by)
+    else:
+        rows = write_counted(df, snapshot, "errorifexists")
     spark = df.sparkSession
     entry = spark.range(1).select(F.lit(snapshot).alias("snapshot"), F.lit(rows).cast("long").alias("rows"),
                                   F.current_timestamp().alias("written_at"))

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.plans import (bronze, contacts, engagement, generate, gold, inventory, listing_reports,
-                              price_model, pricing, recommend, sales, silver, users)
+                              pipeline, price_model, pricing, recommend, sales, silver, users)
 from marketlake.streaming import aggregates, ingest, price_alerts
 
 from conftest import data_root
 
 MODULES = [bronze, silver, gold, inventory, sales, engagement, pricing, listing_reports, users, contacts,
-           generate, recommend, price_model, ingest, aggregates, price_alerts]
+           generate, recommend, price_model, pipeline, ingest, aggregates, price_alerts]
 QUERIES = sorted(
     ((f"{m.__name__.rsplit('.', 1)[1]}.{name}", fn) for m in MODULES for name, fn in vars(m).items()
      if inspect.isfunction(fn) and fn.__module__ == m.__name__ and not name.startswith("_")
