@@ -153,3 +153,21 @@ def test_approx_top_queries_bounds(spark, sf001):
             assert q not in got
     for q, c in got.items():
         assert abs(c - counts[q]) <= 0.005 * n
+
+
+def test_group_price_ranks_match_pandas_on_odd_prices(spark):
+    from decimal import Decimal
+
+    # Made-up prices: ties, zero, a negative value, and values far apart in one group.
+    prices = {("A", "x", 2020): ["10.00", "10.00", "10.01", "0.00", "-5.00", "99999.99", "10.50"],
+              ("A", "x", 2021): ["5.00", "7.00"], ("B", "y", 2020): ["1.00"]}
+    rows = [(g[0], g[1], g[2], Decimal(p)) for g, ps in prices.items() for p in ps]
+    df = spark.createDataFrame(rows, "make string, model string, year int, price decimal(12,2)")
+    got = {(r.make, r.model, r.year, float(r.price)): (r.group_listings, r.cheaper, r.group_median)
+           for r in pricing.group_price_ranks(df).collect()}
+    for g, ps in prices.items():
+        values = sorted(float(p) for p in ps)
+        n = len(values)
+        median = (values[(n - 1) // 2] + values[n // 2]) / 2
+        for v in set(values):
+            assert got[(*g, v)] == (n, sum(1 for w in values if w < v), median)
