@@ -88,18 +88,38 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def duplicate_flag(df: DataFrame, keys: list[str], prefer: list[Column] | None = None) -> DataFrame:
+def duplicate_flag(df: DataFrame, keys: list[str], newest_first: list[str] | None = None) -> DataFrame:
     """Add ``duplicate_flag``: false for exactly one row per key, true for the others.
 
-    The unflagged row is the first by ``prefer`` and then by the remaining columns in table
-    order, NULL first, so the choice is deterministic; identical copies are interchangeable.
-    Nothing is dropped, and the column exists also when no key repeats.
+    The unflagged row has the greatest value of each ``newest_first`` column in turn (NULL
+    lowest), then the smallest remaining columns in table order, NULL first, so the choice is
+    deterministic; identical copies are interchangeable. Nothing is dropped, and the column
+    exists also when no key repeats.
+
+    No key is sorted in one task: each row gets an id, the winning row of every key is found
+    with aggregates reduced map-side (a ``max`` per preferred column, then a ``min`` over the
+    remaining columns and the id), and the winners, one row per key, are joined back; a key
+    with a burst of copies is split by adaptive skew handling on that join.
     """
-    prefer = prefer or []
-    rest = [F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c not in keys]
-    order = [*prefer, *rest] or [F.col(f"`{keys[0]}`")]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("duplicate_flag", F.row_number().over(w) > 1)
+    newest_first = newest_first or []
+    rest = [c for c in df.columns if c not in keys and c not in newest_first]
+    tagged = df.withColumn("__row", F.monotonically_increasing_id())
+
+    def on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+        renamed = right.select(*[F.col(f"`{c}`").alias(f"__k{keys.index(c)}") if c in keys else F.col(f"`{c}`")
+                                 for c in right.columns])
+        cond = [F.col(f"`{k}`").eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
+        return left.join(renamed, cond).drop(*[f"__k{i}" for i in range(len(keys))])
+
+    candidates = tagged
+    for c in newest_first:
+        best = candidates.groupBy(*keys).agg(F.max(F.col(f"`{c}`")).alias("__best"))
+        candidates = on_keys(candidates, best).filter(F.col(f"`{c}`").eqNullSafe(F.col("__best"))).drop("__best")
+    winners = candidates.groupBy(*keys).agg(
+        F.min(F.struct(*[F.col(f"`{c}`").alias(c) for c in rest], F.col("__row"))).alias("__w"))
+    winners = winners.select(*keys, F.col("__w.__row").alias("__winner"))
+    flagged = on_keys(tagged, winners)
+    return flagged.withColumn("duplicate_flag", F.col("__row") != F.col("__winner")).drop("__row", "__winner")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,10 +34,6 @@ class BronzeTable:
     declared: T.StructType
     newest_first: list[str]
 
-    def prefer(self) -> list[Column]:
-        """Columns whose greatest value wins the unflagged row, NULL lowest."""
-        return [F.col(c).desc_nulls_last() for c in self.newest_first]
-
 
 USERS = BronzeTable("user_dumps", ["user_id", "extracted_at"], contracts.DECLARED_USERS, ["last_login"])
 LISTINGS = BronzeTable("listing_dumps", ["listing_id", "extracted_at"], contracts.DECLARED_LISTINGS, [])
@@ -51,7 +47,7 @@ def add_lineage(df: DataFrame, run_ts: datetime = RUN_TS, source: str = SOURCE_S
 def flag_batch(raw: DataFrame, table: BronzeTable, run_ts: datetime = RUN_TS,
                source: str = SOURCE_SYSTEM) -> DataFrame:
     """Lineage and duplicate flag for one batch; one output row per input row."""
-    return quality.duplicate_flag(add_lineage(raw, run_ts, source), table.keys, table.prefer())
+    return quality.duplicate_flag(add_lineage(raw, run_ts, source), table.keys, table.newest_first)
 
 
 def ingest(spark: SparkSession, paths: list[str], table: BronzeTable, bronze_folder: str,

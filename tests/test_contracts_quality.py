@@ -176,3 +176,20 @@ def test_typed_folder_holds_accepted_and_quarantine_from_one_pass(spark, sf0001,
     assert "problems" not in accepted.columns
     assert rejected.filter(F.size("problems") == 0).count() == 0
     assert accepted.schema["registration_date"].dataType == T.DateType()
+
+
+def test_duplicate_flag_with_a_burst_of_copies_and_null_preference(spark):
+    # Made-up rows: one key with many copies and NULL preferred values, one key alone.
+    rows = [(1, None, "b")] * 50 + [(1, "2024-01-02", "z")] * 30 + [(1, "2024-01-02", "a")] * 20 + [(2, None, None)]
+    df = spark.createDataFrame(rows, "k int, login string, v string").repartition(7)
+    flagged = quality.duplicate_flag(df, ["k"], ["login"])
+    kept = {(r.k, r.login, r.v) for r in flagged.filter(~F.col("duplicate_flag")).collect()}
+    assert kept == {(1, "2024-01-02", "a"), (2, None, None)}
+    assert flagged.count() == len(rows)
+    assert flagged.filter(~F.col("duplicate_flag")).count() == 2
+
+
+def test_duplicate_flag_plan_has_no_window(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
+    plan = quality.duplicate_flag(df, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
