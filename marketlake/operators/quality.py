@@ -92,18 +92,19 @@ def duplicate_flag(df: DataFrame, keys: list[str], newest_first: list[str] | Non
     """Add ``duplicate_flag``: false for exactly one row per key, true for the others.
 
     The unflagged row has the greatest value of each ``newest_first`` column in turn (NULL
-    lowest), then the smallest remaining columns in table order, NULL first, so the choice is
-    deterministic; identical copies are interchangeable. Nothing is dropped, and the column
-    exists also when no key repeats.
-
-    No key is sorted in one task: each row gets an id, the winning row of every key is found
-    with aggregates reduced map-side (a ``max`` per preferred column, then a ``min`` over the
-    remaining columns and the id), and the winners, one row per key, are joined back; a key
-    with a burst of copies is split by adaptive skew handling on that join.
+    lowest), then the smallest remaining columns in table order, NULL first; identical copies
+    are interchangeable. Nothing is dropped, and the column exists also when no key repeats.
+
+    No key is sorted in one task. Rows are first counted per distinct content (identical
+    copies collapse map-side, however many there are); the winning content of each key is
+    found by aggregates over those groups (a ``max`` per preferred column, then a ``min``
+    over the rest); every group is then expanded back to its count of rows, one copy of the
+    winning group unflagged. The result is the input multiset with the flag added.
     """
     newest_first = newest_first or []
-    rest = [c for c in df.columns if c not in keys and c not in newest_first]
-    tagged = df.withColumn("__row", F.monotonically_increasing_id())
+    cols = df.columns
+    rest = [c for c in cols if c not in keys and c not in newest_first]
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
 
     def on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
         renamed = right.select(*[F.col(f"`{c}`").alias(f"__k{keys.index(c)}") if c in keys else F.col(f"`{c}`")
@@ -111,15 +112,17 @@ def duplicate_flag(df: DataFrame, keys: list[str], newest_first: list[str] | Non
         cond = [F.col(f"`{k}`").eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
         return left.join(renamed, cond).drop(*[f"__k{i}" for i in range(len(keys))])
 
-    candidates = tagged
+    content = F.struct(*[F.col(f"`{c}`").alias(c) for c in newest_first + rest])
+    candidates = groups
     for c in newest_first:
         best = candidates.groupBy(*keys).agg(F.max(F.col(f"`{c}`")).alias("__best"))
         candidates = on_keys(candidates, best).filter(F.col(f"`{c}`").eqNullSafe(F.col("__best"))).drop("__best")
-    winners = candidates.groupBy(*keys).agg(
-        F.min(F.struct(*[F.col(f"`{c}`").alias(c) for c in rest], F.col("__row"))).alias("__w"))
-    winners = winners.select(*keys, F.col("__w.__row").alias("__winner"))
-    flagged = on_keys(tagged, winners)
-    return flagged.withColumn("duplicate_flag", F.col("__row") != F.col("__winner")).drop("__row", "__winner")
+    winners = candidates.groupBy(*keys).agg(F.min(content).alias("__w"))
+    marked = on_keys(groups, winners).withColumn("__win", content.eqNullSafe(F.col("__w")))
+    expanded = marked.select(*[F.col(f"`{c}`") for c in cols], "__win",
+                             F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))).alias("__i"))
+    flag = ~(F.col("__win") & (F.col("__i") == 1))
+    return expanded.select(*[F.col(f"`{c}`") for c in cols], flag.alias("duplicate_flag"))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
