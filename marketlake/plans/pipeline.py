@@ -70,7 +70,7 @@ def refresh(spark: SparkSession, users_batch: DataFrame, listings_batch: DataFra
         history = merge_typed_users(stored, read_typed(spark, typed_users))
     else:
         history = history_from_typed(read_typed(spark, typed_users))
-    rows, _ = replace_dataset(history, users_target, ["created_year", "created_month"])
+    rows, users_snapshot = replace_dataset(history, users_target, ["created_year", "created_month"])
     counts.append(("silver", "users", rows))
 
     # The latest typed row per listing is kept as its own table, so each run folds in only
@@ -79,14 +79,16 @@ def refresh(spark: SparkSession, users_batch: DataFrame, listings_batch: DataFra
     candidates = read_typed(spark, typed_listings)
     if _has_manifest(spark, latest_target):
         candidates = read_current(spark, latest_target).unionByName(candidates)
-    replace_dataset(latest_typed_listings(candidates), latest_target)
-    rows, _ = replace_dataset(derive_listings(read_current(spark, latest_target)), f"{lake}/silver/listings")
+    _, latest_snapshot = replace_dataset(latest_typed_listings(candidates), latest_target)
+    rows, listings_snapshot = replace_dataset(derive_listings(spark.read.parquet(latest_snapshot)),
+                                              f"{lake}/silver/listings")
     counts.append(("silver", "listings", rows))
 
-    current = read_current(spark, users_target).filter(F.col("is_current"))
+    # Snapshots just written are read from their own folders; the manifests serve later readers.
+    current = spark.read.parquet(users_snapshot).filter(F.col("is_current"))
     rows, _ = replace_dataset(user_dimension(current, run_ts=run_ts), f"{lake}/gold/dim_user")
     counts.append(("gold", "dim_user", rows))
-    rows, _ = replace_dataset(listing_dimension(read_current(spark, f"{lake}/silver/listings"), run_ts=run_ts),
+    rows, _ = replace_dataset(listing_dimension(spark.read.parquet(listings_snapshot), run_ts=run_ts),
                               f"{lake}/gold/dim_listing")
     counts.append(("gold", "dim_listing", rows))
 
