@@ -16,7 +16,9 @@ Per run:
    latest rows kept from earlier runs;
 5. gold: both dimensions are rebuilt from the new silver snapshots.
 
-The run returns a report with one row per table written.
+The run returns a report with one row per table written. Re-running a batch (after a
+failure, with the same ``run_ts``) appends nothing to bronze a second time and leaves silver
+and gold as they were.
 """
 
 from __future__ import annotations
@@ -48,6 +50,21 @@ def _has_manifest(spark: SparkSession, target: str) -> bool:
         raise
 
 
+def _loaded_rows(spark: SparkSession, bronze_table: str, run_ts: datetime) -> int | None:
+    """Rows a bronze table already holds for this run, or None when the run has not landed.
+
+    A retried run finds its batch by load time (a filter pushed into the scan) and does not
+    append it again.
+    """
+    try:
+        landed = spark.read.parquet(bronze_table).filter(F.col("load_timestamp") == ts_literal(run_ts)).count()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return landed or None
+
+
 def refresh(spark: SparkSession, users_batch: DataFrame, listings_batch: DataFrame, lake: str,
             run_ts: datetime = RUN_TS, source: str = SOURCE_SYSTEM) -> DataFrame:
     """Run one batch of raw user and listing extracts through the lake; return the run report."""
@@ -55,8 +72,11 @@ def refresh(spark: SparkSession, users_batch: DataFrame, listings_batch: DataFra
     counts: list[tuple[str, str, int]] = []
 
     for table, raw in ((bronze.USERS, users_batch), (bronze.LISTINGS, listings_batch)):
-        reports = new_folder(spark, f"reports/{table.name}")
-        rows = bronze.append_batch(spark, raw, table, f"{lake}/bronze/{table.name}", reports, run_ts, source)
+        target = f"{lake}/bronze/{table.name}"
+        rows = _loaded_rows(spark, target, run_ts)
+        if rows is None:
+            reports = new_folder(spark, f"reports/{table.name}")
+            rows = bronze.append_batch(spark, raw, table, target, reports, run_ts, source)
         counts.append(("bronze", table.name, rows))
 
     typed_users = new_folder(spark, "typed/user_dumps")

@@ -39,3 +39,16 @@ def test_refresh_report_lists_every_layer(spark, sf0001):
         ("bronze", "user_dumps"), ("bronze", "listing_dumps"), ("typed", "user_dumps"), ("typed", "listing_dumps"),
         ("silver", "users"), ("silver", "listings"), ("gold", "dim_user"), ("gold", "dim_listing")}
     assert len(rows) == 16
+
+
+def test_rerunning_a_batch_changes_nothing(spark, sf0001, tmp_path):
+    lake = str(tmp_path / "lake")
+    users = spark.read.parquet(f"{sf0001}/user_dumps.parquet")
+    listings = spark.read.parquet(f"{sf0001}/listing_dumps.parquet")
+    pipeline.refresh(spark, users, listings, lake, RUN_TS)
+    history = read_current(spark, f"{lake}/silver/users")
+    pipeline.refresh(spark, users, listings, lake, RUN_TS)
+    assert spark.read.parquet(f"{lake}/bronze/user_dumps").count() == users.count()
+    assert spark.read.parquet(f"{lake}/bronze/listing_dumps").count() == listings.count()
+    assert _same(read_current(spark, f"{lake}/silver/users"), history)
+    assert _same(read_current(spark, f"{lake}/silver/listings"), silver.listings_current(listings))
