@@ -128,3 +128,82 @@ def test_versions_match_python_on_random_sequences(spark):
         assert got == _python_versions(rows)
 
     check()
+
+
+def _local(dt):
+    """A collected timestamp comes back as a naive local time."""
+    return dt.astimezone().replace(tzinfo=None) if dt is not None else None
+
+
+def _python_price_versions(rows):
+    """Price versions by a plain walk over each listing's sorted, de-duplicated priced rows."""
+    out = []
+    for k in sorted({r[0] for r in rows}):
+        seen = sorted({(ts, p) for key, ts, p in rows if key == k and p is not None})
+        starts = [(ts, p) for i, (ts, p) in enumerate(seen) if i == 0 or p != seen[i - 1][1]]
+        for i, (ts, p) in enumerate(starts):
+            to = starts[i + 1][0] if i + 1 < len(starts) else None
+            out.append((k, p, _local(ts), _local(to), to is None, i + 1))
+    return sorted(out, key=lambda r: (r[0], r[2], r[1]))
+
+
+def _price_rows(spark, rows):
+    return spark.createDataFrame(rows, "listing_id long, changed_at timestamp, price decimal(12,2)")
+
+
+def test_price_versions_span_days_repeats_and_gaps(spark):
+    from decimal import Decimal as D
+
+    from marketlake.plans.pricing import price_versions
+
+    def at(day, hour):
+        return datetime(2024, 1, day, hour, tzinfo=timezone.utc)
+
+    rows = [
+        # A, B, A within one day, then a repeat on a later day, then a change after a quiet gap.
+        (1, at(1, 9), D("100.00")), (1, at(1, 12), D("90.00")), (1, at(1, 18), D("100.00")),
+        (1, at(3, 8), D("100.00")), (1, at(9, 8), D("80.00")),
+        # Exact copy, an unpriced row and rows out of time order.
+        (2, at(5, 10), D("50.00")), (2, at(5, 10), D("50.00")), (2, at(4, 10), None),
+        (2, at(2, 10), D("55.00")),
+        # One observation only.
+        (3, at(7, 7), D("12.34")),
+        # Only unpriced rows: no versions.
+        (4, at(7, 7), None),
+        # Two prices stamped alike: the lower one comes first.
+        (5, at(6, 6), D("20.00")), (5, at(6, 6), D("10.00")),
+    ]
+    got = sorted(((r.listing_id, r.price, r.valid_from, r.valid_to, r.is_current, r.row_num)
+                  for r in price_versions(_price_rows(spark, rows)).collect()),
+                 key=lambda r: (r[0], r[2], r[1]))
+    expected = _python_price_versions(rows)
+    assert [r[1:] for r in got if r[0] == 1] == [
+        (D("100.00"), _local(at(1, 9)), _local(at(1, 12)), False, 1),
+        (D("90.00"), _local(at(1, 12)), _local(at(1, 18)), False, 2),
+        (D("100.00"), _local(at(1, 18)), _local(at(9, 8)), False, 3),
+        (D("80.00"), _local(at(9, 8)), None, True, 4)]
+    assert [r[:1] + r[2:] for r in got] == [r[:1] + r[2:] for r in expected]
+    assert [r[1] for r in got] == [r[1] for r in expected]
+
+
+def test_price_versions_match_python_on_random_sequences(spark):
+    from decimal import Decimal as D
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from marketlake.plans.pricing import price_versions
+
+    observation = st.tuples(st.integers(1, 3), st.integers(0, 5 * 24 - 1),
+                            st.sampled_from([D("10.00"), D("20.00"), D("30.00"), None]))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(observation, min_size=1, max_size=16))
+    def check(raw):
+        rows = [(k, datetime(2024, 1, 1 + h // 24, h % 24, tzinfo=timezone.utc), p) for k, h, p in raw]
+        got = sorted(((r.listing_id, r.price, r.valid_from, r.valid_to, r.is_current, r.row_num)
+                      for r in price_versions(_price_rows(spark, rows)).collect()),
+                     key=lambda r: (r[0], r[2], r[1]))
+        assert got == _python_price_versions(rows)
+
+    check()
