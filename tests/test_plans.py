@@ -98,3 +98,32 @@ def test_user_dimension_adds_no_shuffle(spark, sf0001):
 def test_shares_sum_to_100(spark, sf0001, fn, col):
     total = fn(spark, sf0001).agg(F.sum(col)).first()[0]
     assert abs(total - 100.0) < 1e-9
+
+
+def test_dealer_inventory_health_counts_segments_tiers_and_medians(spark):
+    from decimal import Decimal as D
+
+    schema = ("listing_id long, seller_id string, make string, model string, year int, price decimal(12,2), "
+              "price_category string, listing_status string, listing_age_days int")
+    silver = spark.createDataFrame([
+        # Group (A, X, 2020) has prices 10, 20, 30, 40: median 25.
+        (1, "S1", "A", "X", 2020, D("10.00"), "budget", "active", 3),
+        (2, "S1", "A", "X", 2020, D("30.00"), "budget", "active", 45),
+        (3, "S1", "A", "X", 2020, D("40.00"), "budget", "sold", 10),
+        (4, "S2", "A", "X", 2020, D("20.00"), "budget", "active", None),
+        # Alone in its group: equal to its own median, so not above it.
+        (5, "S2", "B", "Y", 2019, D("30000.00"), "premium", "active", 20),
+        # A seller that is not a dealer is left out.
+        (6, "S9", "C", "Z", 2021, D("40.00"), "budget", "active", 1),
+    ], schema)
+    dealers = spark.createDataFrame([("S1", "One"), ("S2", "Two"), ("S3", "Three")],
+                                    "seller_id string, dealer_name string")
+    got = {r.seller_id: r.asDict() for r in pricing.inventory_health(silver, dealers).collect()}
+    assert set(got) == {"S1", "S2", "S3"}
+    s1, s2, s3 = got["S1"], got["S2"], got["S3"]
+    assert (s1["active_listings"], s1["age_new"], s1["age_standard"], s1["above_median"]) == (2, 1, 1, 1)
+    assert s1["above_median_share"] == 0.5
+    # A missing listing age counts as stale.
+    assert (s2["active_listings"], s2["age_stale"], s2["age_recent"], s2["tier_budget"], s2["tier_premium"],
+            s2["above_median"]) == (2, 1, 1, 1, 1, 0)
+    assert s3["active_listings"] == 0 and s3["above_median"] == 0 and s3["above_median_share"] is None
