@@ -1,12 +1,14 @@
-"""Connected components of a node-to-group membership graph.
-
-Nodes are linked when they share a group (for users: a contact value). Instead of forming
-all node pairs within a group, which is quadratic in a popular group, labels travel through
-the groups: each round a group takes the smallest label of its members, each node the
-smallest label of its groups, and then the label of its label (pointer jumping). Group
-minima are aggregated map-side, so one group holding a third of all nodes is one partial
-aggregate per task. Each round is checkpointed to the shared checkpoint folder, cutting
-lineage so that a lost executor recomputes one round, not the whole loop.
+"""Connected components of links between nodes.
+
+Two steps alternate until the links stop changing: every node hands its larger neighbours the
+smallest node it knows (large star), then hands its smaller neighbours and itself the
+smallest of them (small star). Trees flatten as they merge, so the number of rounds grows with
+the logarithm of the longest chain, and there is no round limit. The number of links never
+grows: no pairs are formed among the members of a group.
+
+Each round is written as Parquet in the shared folder and read back. That cuts the lineage, so
+a lost executor costs one round, and gives the planner real sizes instead of estimates that
+multiply from round to round.
 """
 
 from __future__ import annotations
@@ -14,30 +16,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.sources.storage import ensure_checkpoint_dir
+from marketlake.sources.storage import new_folder
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, memberships: DataFrame,
-                         node_col: str, group_col: str, max_rounds: int = 64) -> DataFrame:
-    """(node, cluster_id) where cluster_id is the smallest node of the component."""
-    ensure_checkpoint_dir(spark)
-    edges = memberships.select(node_col, group_col).distinct().checkpoint()
-    labels = nodes.select(F.col(node_col), F.col(node_col).alias("cluster_id")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = (edges.join(labels, node_col)
-                     .groupBy(group_col).agg(F.min("cluster_id").alias("__g")))
-        via_groups = (edges.join(group_min, group_col)
-                      .groupBy(node_col).agg(F.min("__g").alias("__cand")))
-        stepped = labels.join(via_groups, node_col, "left").select(
-            node_col, F.col("cluster_id").alias("__old"),
-            F.least(F.col("cluster_id"), F.coalesce(F.col("__cand"), F.col("cluster_id"))).alias("__new"))
-        parent = labels.select(F.col(node_col).alias("__new"), F.col("cluster_id").alias("__jump"))
-        jumped = stepped.join(parent, "__new", "left").select(
-            node_col, "__old",
-            F.least(F.col("__new"), F.coalesce(F.col("__jump"), F.col("__new"))).alias("cluster_id"))
-        jumped = jumped.checkpoint()
-        changed = jumped.filter(F.col("cluster_id") != F.col("__old")).count()
-        labels = jumped.drop("__old")
-        if changed == 0:
+def _stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    folder = new_folder(spark, "components")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _signature(links: DataFrame) -> tuple:
+    row = links.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (both.filter("v > u").join(smallest, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v").distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(smallest, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def component_roots(spark: SparkSession, links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, root) for every linked node that is not the smallest of its component.
+
+    ``a`` and ``b`` are the two ends of a link, of any one orderable type. Links with a NULL end
+    and links of a node with itself connect nothing. A node without a row is its own root.
+    """
+    current = _stored(spark, links.select(F.col(a).alias("u"), F.col(b).alias("v")).filter("u <> v").distinct())
+    before = _signature(current)
+    while before[0]:
+        current = _stored(spark, _small_star(_large_star(current)))
+        after = _signature(current)
+        if after == before:
             break
-    return labels
+        before = after
+    return current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, memberships: DataFrame,
+                         node_col: str, group_col: str) -> DataFrame:
+    """(node, cluster_id) where nodes that share a group are connected, transitively.
+
+    ``cluster_id`` is the smallest node of the component. Each member of a group is linked to
+    the group's smallest member only, so a group holding a third of all nodes adds one link
+    per member.
+    """
+    members = memberships.select(node_col, group_col).filter(
+        F.col(node_col).isNotNull() & F.col(group_col).isNotNull())
+    first = members.groupBy(group_col).agg(F.min(node_col).alias("first_member"))
+    roots = component_roots(spark, members.join(first, group_col), node_col, "first_member")
+    return (nodes.select(node_col).join(roots.withColumnRenamed("node", node_col), node_col, "left")
+            .select(node_col, F.coalesce("root", node_col).alias("cluster_id")))
