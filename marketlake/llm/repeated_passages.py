@@ -107,8 +107,22 @@ def _merged_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield result()
 
 
-def repeated_window_sketch(docs: DataFrame, size: int, sketch_bits: int) -> np.ndarray:
-    """Two rows of 2**sketch_bits bits: which cells hold two windows or more.
+class Sketch:
+    """Two rows of bits: which cells hold two windows or more. Sent and stored compressed, as few bits are set."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows = rows
+
+    def __getstate__(self) -> tuple:
+        return self.rows.shape, pa.compress(self.rows.tobytes(), "zstd", asbytes=True)
+
+    def __setstate__(self, state: tuple) -> None:
+        shape, data = state
+        self.rows = np.frombuffer(pa.decompress(data, int(np.prod(shape)), "zstd"), np.uint8).reshape(shape)
+
+
+def repeated_window_sketch(docs: DataFrame, size: int, sketch_bits: int) -> Sketch:
+    """The sketch of all windows of ``docs``, with 2**sketch_bits cells in each row.
 
     The result is 2**sketch_bits / 4 bytes, however many documents there are.
     """
@@ -119,7 +133,7 @@ def repeated_window_sketch(docs: DataFrame, size: int, sketch_bits: int) -> np.n
     length = 1 << _BLOCK_BITS >> 3
     for row in merged.toLocalIterator():
         bits[row["block"] * length:(row["block"] + 1) * length] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(2, -1)
+    return Sketch(bits.reshape(2, -1))
 
 
 def _estimated_repeated(hashes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
@@ -139,7 +153,7 @@ def _repeated(size: int, sketch):
                 words = Words(texts)
                 hashes = words.hashes()
                 found, at = windows(hashes, words.first, size)
-                keep = _estimated_repeated(found, sketch.value)
+                keep = _estimated_repeated(found, sketch.value.rows)
                 second, _ = windows(mix(hashes ^ _SECOND), words.first, size)
                 owner = np.searchsorted(words.first, at[keep], "right") - 1
                 yield pa.RecordBatch.from_pydict({"h": found[keep].view(np.int64), "h2": second[keep].view(np.int64),
@@ -158,7 +172,7 @@ def _cleaned(size: int, sketch):
             for row, texts in runs(batch.column(texts_at)):
                 words = Words(texts)
                 found, at = windows(words.hashes(), words.first, size)
-                cut = np.flatnonzero(_estimated_repeated(found, sketch.value))
+                cut = np.flatnonzero(_estimated_repeated(found, sketch.value.rows))
                 owner = np.searchsorted(words.first, at[cut], "right") - 1
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
                 change = np.zeros(len(words.start) + 1, np.int32)
