@@ -168,8 +168,8 @@ def _cleaned(size: int, sketch):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept_lists, texts_at = batch.schema.get_field_index("kept_windows"), batch.schema.get_field_index("text")
-            texts_out, counts, removed = [], [], []
             for row, texts in runs(batch.column(texts_at)):
+                texts_out, counts, removed = [], [], []
                 words = Words(texts)
                 found, at = windows(words.hashes(), words.first, size)
                 cut = np.flatnonzero(_estimated_repeated(found, sketch.value.rows))
@@ -191,10 +191,11 @@ def _cleaned(size: int, sketch):
                     texts_out.append(b" ".join([data[s:e] for s, e in zip(words.start[stay].tolist(), words.end[stay].tolist())]).decode())
                     counts.append(b - a)
                     removed.append(b - a - len(stay))
-            out = {name: batch.column(i) for i, name in enumerate(batch.schema.names) if name != "kept_windows"}
-            out |= {"kept_text": pa.array(texts_out, pa.string()), "n_words": pa.array(counts, pa.int64()),
-                    "n_removed": pa.array(removed, pa.int64())}
-            yield pa.RecordBatch.from_pydict(out)
+                part = batch.slice(row, len(texts))
+                out = {name: part.column(i) for i, name in enumerate(batch.schema.names) if name != "kept_windows"}
+                out |= {"kept_text": pa.array(texts_out, pa.string()), "n_words": pa.array(counts, pa.int64()),
+                        "n_removed": pa.array(removed, pa.int64())}
+                yield pa.RecordBatch.from_pydict(out)
 
     return run
 

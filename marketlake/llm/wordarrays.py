@@ -22,7 +22,7 @@ NOT_ALPHANUMERIC = np.zeros(256, bool)
 NOT_ALPHANUMERIC[:128] = [not chr(i).isalnum() for i in range(128)]
 
 #: Texts are worked on in runs of about this many bytes, so memory doesn't grow with the batch.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
