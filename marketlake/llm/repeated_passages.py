@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.llm.wordarrays import Words, mix, runs, windows
 from marketlake.sources.tables import read_table
@@ -204,29 +205,39 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window_words:
                              sketch_bits: int = 29) -> DataFrame:
     """Documents without the passages that a document with a smaller id has.
 
-    Takes ``doc_id`` and ``text`` and returns them with ``kept_text`` (the words that stay, joined by
-    one space), ``n_words`` and ``n_removed``, one row per input row. Words are separated by white
-    space and compared as they are. Windows are judged on the input, so a word goes if any window
-    over it goes.
+    Returns one row per input row: ``others`` (a struct of the columns other than ``text``), ``text``,
+    ``kept_text`` (the words that stay, joined by one space), ``n_words`` and ``n_removed``. Words are
+    separated by white space and compared as they are. Windows are judged on the input, so a word
+    goes if any window over it goes.
 
     A NULL text has no words. Texts shorter than a window keep every word. Rows that repeat a
     doc_id are one document: they don't cut each other. A NULL doc_id counts as larger than all
-    others. Other columns are not read. The sketch takes 2**sketch_bits / 4 bytes in the driver and
-    in each Python worker.
+    others. The sketch takes 2**sketch_bits / 4 bytes in the driver and in each Python worker.
     """
-    last = np.iinfo(np.int64).max
-    docs = docs.select("doc_id", "text")
-    keyed = docs.withColumn("window_owner", F.coalesce("doc_id", F.lit(int(last))))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    owner = F.coalesce("doc_id", F.lit(int(np.iinfo(np.int64).max)))
+    keyed = docs.select(others.alias("others"), "text", owner.alias("window_owner"))
     sketch = spark.sparkContext.broadcast(repeated_window_sketch(docs, window_words, sketch_bits))
     owners = (keyed.select("window_owner", "text").mapInArrow(_repeated(window_words, sketch), "h long, h2 long, doc long")
               .groupBy("h", "h2").agg(F.min("doc").alias("window_owner")))
     kept = owners.groupBy("window_owner").agg(F.collect_list("h").alias("kept_windows"))
-    return (keyed.join(kept, "window_owner", "left").select("doc_id", "text", "kept_windows")
-            .mapInArrow(_cleaned(window_words, sketch),
-                        "doc_id long, text string, kept_text string, n_words long, n_removed long"))
+    schema = StructType([keyed.schema["others"], StructField("text", StringType()), StructField("kept_text", StringType()),
+                         StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    return (keyed.join(kept, "window_owner", "left").select("others", "text", "kept_windows")
+            .mapInArrow(_cleaned(window_words, sketch), schema))
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with its own columns and cleaned texts; texts that lose nothing stay as they are.
+
+    Documents that lose every word are left out.
+    """
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_text")).alias("text")
+    return (remove_repeated_passages(spark, docs, **options).filter("n_removed = 0 or n_removed < n_words")
+            .select(*[text if c == "text" else F.col("others")[c].alias(c) for c in docs.columns]))
 
 
 def repeated_passage_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words removed and the SHA-256 of the text that stays."""
-    cleaned = remove_repeated_passages(spark, read_table(spark, tables_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    cleaned = remove_repeated_passages(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("others.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from marketlake.llm import repeated_passages
-from marketlake.llm.repeated_passages import remove_repeated_passages
+from marketlake.llm.repeated_passages import remove_repeated_passages, without_repeated_passages
 
 
 def by_definition(rows: list[tuple], size: int) -> list[tuple]:
@@ -27,9 +27,9 @@ def by_definition(rows: list[tuple], size: int) -> list[tuple]:
 
 
 def removed(spark, rows, size=4, **options):
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("h", F.lit("extra")).repartition(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_words", F.lit("clash")).repartition(3)
     got = remove_repeated_passages(spark, docs, size, **options)
-    return sorted([(r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in got.collect()], key=str)
+    return sorted([(r["others"]["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in got.collect()], key=str)
 
 
 def made_up_rows():
@@ -68,4 +68,13 @@ def test_whole_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     got = remove_repeated_passages(spark, docs).collect()
-    assert sorted([(r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in got], key=str) == by_definition(rows, 13)
+    assert sorted([(r["others"]["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in got], key=str) == by_definition(rows, 13)
+
+
+def test_documents_keep_their_columns_and_untouched_texts(spark):
+    passage = "a passage of five words"
+    docs = spark.createDataFrame([(1, passage, "a"), (2, f"before  it {passage}", "b"), (3, passage, "c"), (4, "two\n words", "d"), (5, None, "e")],
+                                 "doc_id long, text string, kept_text string")
+    got = without_repeated_passages(spark, docs, window_words=4)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [(1, passage, "a"), (2, "before it", "b"), (4, "two\n words", "d"), (5, None, "e")]
