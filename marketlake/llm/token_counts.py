@@ -31,8 +31,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from marketlake.llm.wordarrays import runs, text_bytes
 from marketlake.sources.tables import read_table
 
-#: Compiled states a worker keeps before it starts anew (1.5 KB each).
-_STATES = 60_000
+#: Compiled states a worker keeps before it starts anew (under 1 KB each).
+_STATES = 300_000
 _CHUNK = 64
 
 # States of the splitter: nothing open, or what the open piece consists of. After AFTER_SPACE any text joins the
@@ -124,6 +124,44 @@ def piece_starts(symbols: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins.T.ravel()[:len(symbols)])
 
 
+class Transitions:
+    """A growing hash table from (state, byte) to (next state, change), looked up for whole arrays."""
+
+    def __init__(self, bits: int = 16):
+        self.bits, self.used = bits, 0
+        self.keys = np.full(1 << bits, -1, np.int64)
+        self.next, self.change = np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.int16)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is, or the free slot where it belongs."""
+        at = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+        held = self.keys.take(at)
+        off = np.flatnonzero((held != keys) & (held >= 0))
+        while len(off):
+            at[off] = (at[off] + 1) & ((1 << self.bits) - 1)
+            held = self.keys[at[off]]
+            off = off[(held != keys[off]) & (held >= 0)]
+        return at
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(next state, change, whether it is there) of each key."""
+        at = self._slots(keys)
+        return self.next.take(at), self.change.take(at), self.keys.take(at) == keys
+
+    def add(self, key: int, next_state: int, change: int) -> None:
+        if 2 * self.used >= len(self.keys):
+            old, full = self, np.flatnonzero(self.keys >= 0)
+            grown = Transitions(self.bits + 1)
+            for k, n, c in zip(old.keys[full].tolist(), old.next[full].tolist(), old.change[full].tolist()):
+                grown.add(k, n, c)
+            self.__dict__.update(grown.__dict__)
+        at = (key * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) >> (64 - self.bits)
+        while self.keys[at] >= 0:
+            at = (at + 1) & ((1 << self.bits) - 1)
+        self.keys[at], self.next[at], self.change[at] = key, next_state, change
+        self.used += 1
+
+
 class TokenCounter:
     """Counts the tokens that a byte-level byte-pair vocabulary gives for texts."""
 
@@ -148,8 +186,7 @@ class TokenCounter:
     def _forget(self) -> None:
         self.states: list[tuple] = [(b"", ((0, -1, 0),))]
         self.numbers = {self.states[0]: 0}
-        self.next = np.full((1024, 256), -1, np.int32)
-        self.change = np.zeros((1024, 256), np.int16)
+        self.transitions = Transitions()
 
     def _fits(self, a: int, b: int) -> bool:
         """Whether the encoding of both tokens' bytes is these two tokens; a of -1 stands for a piece's start."""
@@ -183,10 +220,7 @@ class TokenCounter:
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
-            if len(self.states) > len(self.next):
-                self.next = np.vstack([self.next, np.full_like(self.next, -1)])
-                self.change = np.vstack([self.change, np.zeros_like(self.change)])
-        self.next[state, byte], self.change[state, byte] = self.numbers[key], change
+        self.transitions.add(state * 256 + byte, self.numbers[key], change)
 
     def _count_pieces(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         order = np.argsort(-length, kind="stable")
@@ -195,12 +229,12 @@ class TokenCounter:
         active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
         for i, n in enumerate(active):
             at = state[:n] * 256 + data[start[:n] + i]
-            found = self.next.ravel().take(at)
-            if (missing := found < 0).any():
-                for key in np.unique(at[missing]).tolist():
+            found, change, known = self.transitions.find(at)
+            if not known.all():
+                for key in np.unique(at[~known]).tolist():
                     self._compile(*divmod(key, 256))
-                found = self.next.ravel().take(at)
-            total[:n] += self.change.ravel().take(at)
+                found, change, known = self.transitions.find(at)
+            total[:n] += change
             state[:n] = found
         out = np.empty(len(total), np.int64)
         out[order] = total
