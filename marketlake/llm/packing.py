@@ -17,6 +17,7 @@ each piece looks up its run.
 from __future__ import annotations
 
 import os
+import string
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
@@ -32,15 +33,16 @@ from marketlake.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 #: Slices in which the pieces of one length are numbered.
 _SLICES = 256
-#: Distinct words a worker remembers before it starts anew.
-_REMEMBERED = 400_000
+#: Distinct words after which a worker begins to forget; it holds up to twice as many.
+_REMEMBERED = 600_000
 
 
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers, tokenised word by word.
 
     Works for tokenizers that split at white space: the ids of a text are then those of its words.
-    Words come again and again, so most are looked up.
+    Words come again and again, so most are looked up. Words that come up again while newer ones fill the
+    memory are kept; the others are forgotten.
     """
 
     def __init__(self, path: str):
@@ -48,23 +50,54 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.ids: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.cores: dict[str, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         if len(self.ids) > _REMEMBERED:
-            self.ids = {}
-        new = list(words - self.ids.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        missing = {w for w in words if w not in self.ids}
-        if missing:
-            self.learn(missing)
-            if not all(w in self.ids for w in words):
-                self.learn(set(words))
-        return b"".join([self.ids[w] for w in words])
+            self.older, self.ids, self.cores = self.ids, {}, {}
+        known = words & self.older.keys()
+        self.ids.update((w, self.older[w]) for w in known)
+        # Letters and the punctuation after them are tokenised apart, and A to Z as a to z.
+        parts, whole = [], []
+        for word in words - known:
+            text = word.decode()
+            core = text.rstrip(string.punctuation)
+            if core.isalpha():
+                parts.append((word, core.lower() if core.isascii() else core, text[len(core):]))
+            else:
+                whole.append(word)
+        self._learn_letters({core for _, core, _ in parts} - self.cores.keys())
+        tails = list({tail for _, _, tail in parts} - self.cores.keys())
+        self.cores.update(zip(tails, self._encoded(tails)))
+        self.ids.update((word, self.cores[core] + self.cores[tail]) for word, core, tail in parts)
+        self.ids.update(zip(whole, self._encoded([w.decode() for w in whole])))
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_letters(self, new: set[str]) -> None:
+        """Words of letters only, many to a text: each ends with the next token that ends a word."""
+        words = list(new)
+        for i in range(0, len(words), 500):
+            part = words[i:i + 500]
+            ids = self._encoded([" ".join(part)])[0]
+            ends = (np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4
+            if len(ends) != len(part):
+                self.cores.update(zip(part, self._encoded(part)))
+                continue
+            self.cores.update((w, ids[a:b]) for w, a, b in zip(part, [0, *ends.tolist()], ends.tolist()))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = [text.encode().split() for text in texts]
+        words = set().union(*split)
+        if missing := words - self.ids.keys():
+            self._learn(missing if len(self.ids) <= _REMEMBERED else words)
+        ids = self.ids
+        return (b"".join([ids[w] for w in text]) for text in split)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -78,8 +111,9 @@ def _pieces(path: str, end_id: int, sequence_tokens: int):
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
-                for doc_id, text in zip(*(batch.column(i).slice(row, 256).to_pylist() for i in range(2))):
-                    ids = tokenizer.encode(text or "") + end
+                doc_ids, texts = (batch.column(i).slice(row, 256).to_pylist() for i in range(2))
+                for doc_id, ids in zip(doc_ids, tokenizer.encode([text or "" for text in texts])):
+                    ids += end
                     for nr, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
                         piece = ids[at:at + 4 * sequence_tokens]
                         for name, value in zip(out, (doc_id, nr, at // 4, len(piece) // 4, piece)):

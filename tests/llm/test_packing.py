@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from marketlake.llm import packing
 from marketlake.llm.packing import PackingPlan, packed, packed_documents, sequences, token_pieces
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -109,6 +110,17 @@ def test_ids_are_those_of_the_tokenizer_and_texts_survive(spark):
         assert r["ids"] == b"".join(p["ids"] for p in sorted(rows, key=lambda p: p["offset"]) if p["sequence_id"] == r["sequence_id"])
 
 
+def test_words_are_remembered_and_forgotten(sf001, monkeypatch):
+    import duckdb
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "_REMEMBERED", 2000)
+    texts = [t or "" for (t,) in duckdb.connect().execute(f"SELECT text FROM '{sf001}/documents.parquet' LIMIT 300").fetchall()]
+    tokenizer, library = packing.WordTokenizer(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    got = [ids for i in range(0, len(texts), 50) for ids in tokenizer.encode(texts[i:i + 50])]
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_digest_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     row = packed_documents(spark, docs, TOKENIZER).first()
