@@ -56,7 +56,7 @@ def normalise_status(c: Column | str) -> Column:
 def seller_user_id(seller_id: Column | str) -> Column:
     """The user id inside a seller id that is exactly 'S' followed by digits, else NULL."""
     s = _c(seller_id)
-    return F.when(s.rlike(r"^S[0-9]+\z"), F.substring(s, 2, 40).try_cast("bigint"))
+    return F.when(s.rlike(r"^S[0-9]+\z"), F.substr(s, F.lit(2)).try_cast("bigint"))
 
 
 # --- dates and segments -------------------------------------------------------------------

@@ -177,9 +177,10 @@ def enforce_listings(raw: DataFrame) -> DataFrame:
 def write_typed(enforced: DataFrame, folder: str) -> int:
     """Write typed rows once, in ``accepted=true`` (the typed table) and ``accepted=false``
     (the quarantine, with reasons) directories, so both come from a single pass."""
-    from marketlake.sources.sinks import write_partitioned
+    from marketlake.sources.sinks import write_counted
 
-    return write_partitioned(enforced, folder, ["accepted"])
+    # No shuffle on the flag: each task writes at most one file to either directory.
+    return write_counted(enforced, folder, "errorifexists", ["accepted"])
 
 
 def read_typed(spark: SparkSession, folder: str, accepted: bool = True) -> DataFrame:

@@ -18,8 +18,12 @@ def first_arrival(df: DataFrame, key: str, arrival: str) -> DataFrame:
 
 
 def one_per_id(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` for tables whose rows sharing the key are exact copies."""
-    return latest_per_key(df, [key], [])
+    """One row per ``key`` for tables whose rows sharing the key are exact copies.
+
+    Every column is an aggregate of its own, so a report reads and shuffles only the columns it uses.
+    """
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.min(c).alias(c) for c in others]).select(*df.columns)
 
 
 def engagements_dedup(engagements: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -56,7 +56,7 @@ def fit_price_model(train: DataFrame, reg_param: float = 0.05) -> PipelineModel:
                                 outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                                   elasticNetParam=0.0, maxIter=100))
+                                   elasticNetParam=0.0, maxIter=100, solver="l-bfgs"))
     return Pipeline(stages=stages).fit(train)
 
 

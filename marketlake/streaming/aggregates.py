@@ -36,9 +36,9 @@ def hourly_engagement_result(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("engagements").cast("long"))
 
 
-def engagement_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_counts_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     folder = new_folder(spark, "streams/engagement_counts")
-    stream = read_stream_table(spark, tables_dir, "listing_engagements", max_files_per_trigger=1)
+    stream = read_stream_table(spark, tables_dir, "listing_engagements", max_files_per_trigger)
     run_to_changelog(hourly_engagement_counts(stream), f"{folder}/log", f"{folder}/checkpoint")
     return hourly_engagement_result(spark, f"{folder}/log")
 
@@ -66,9 +66,9 @@ def daily_activity_result(spark: SparkSession, folder: str) -> DataFrame:
     return latest.filter(F.col("active_users") > 0).select("day", "active_users", "engagements")
 
 
-def dau_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dau_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     folder = new_folder(spark, "streams/dau")
-    stream = read_stream_table(spark, tables_dir, "listing_engagements", max_files_per_trigger=1)
+    stream = read_stream_table(spark, tables_dir, "listing_engagements", max_files_per_trigger)
     run_to_changelog(daily_activity_counts(stream), f"{folder}/log", f"{folder}/checkpoint")
     return daily_activity_result(spark, f"{folder}/log")
 
@@ -90,9 +90,10 @@ def trending_result(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return ranked.select("window_start", "rnk", "search_query", F.col("searches").cast("long"))
 
 
-def trending_searches_stream(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def trending_searches_stream(spark: SparkSession, tables_dir: str, k: int = 3,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     folder = new_folder(spark, "streams/trending_searches")
-    stream = read_stream_table(spark, tables_dir, "search_activity", max_files_per_trigger=1)
+    stream = read_stream_table(spark, tables_dir, "search_activity", max_files_per_trigger)
     run_to_changelog(hourly_query_counts(stream), f"{folder}/log", f"{folder}/checkpoint")
     return trending_result(spark, f"{folder}/log", k)
 

@@ -89,9 +89,9 @@ def current_alerts(spark: SparkSession, log_folder: str) -> DataFrame:
         "drop_pct")
 
 
-def price_drop_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_drop_alerts_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     folder = new_folder(spark, "streams/price_alerts")
-    stream = read_stream_table(spark, tables_dir, "pricing_history", max_files_per_trigger=1)
+    stream = read_stream_table(spark, tables_dir, "pricing_history", max_files_per_trigger)
     run_alerts(stream, f"{folder}/log", f"{folder}/checkpoint")
     return current_alerts(spark, f"{folder}/log")
 

@@ -87,7 +87,10 @@ def test_recommendations_are_fresh_active_and_match_brute_force(spark, sf0001):
     seen = set(zip(prefs.user_id, prefs.listing_id))
     assert not any((u, listing) in seen for u, listing in zip(got.user_id, got.listing_id))
     # Brute force of the same definition in pandas.
-    related = engagement.also_engaged(eng, 4).toPandas()
+    users = prefs[["user_id", "listing_id"]].merge(prefs[["user_id", "listing_id"]].rename(columns={"listing_id": "other_listing_id"}), on="user_id")
+    users = users[(users.listing_id != users.other_listing_id) & users.other_listing_id.isin(active)]
+    related = users.groupby(["listing_id", "other_listing_id"]).size().rename("common_users").reset_index()
+    related = related.sort_values(["listing_id", "common_users", "other_listing_id"], ascending=[True, False, True]).groupby("listing_id").head(4)
     scored = prefs.merge(related, on="listing_id")
     scored["s"] = scored.weight * scored.common_users
     scores = scored.groupby(["user_id", "other_listing_id"]).s.sum().reset_index()
@@ -171,3 +174,11 @@ def test_group_price_ranks_match_pandas_on_odd_prices(spark):
         median = (values[(n - 1) // 2] + values[n // 2]) / 2
         for v in set(values):
             assert got[(*g, v)] == (n, sum(1 for w in values if w < v), median)
+
+
+def test_sold_partners_leave_room_for_active_ones(spark):
+    events = [(u, listing, "view") for u in range(9) for listing in range(1, 7)] + [(u, 7, "view") for u in range(3)] + [(99, 1, "view")]
+    engagements = spark.createDataFrame(events, "user_id long, listing_id long, action_type string")
+    listings = spark.createDataFrame([(i, i in (1, 7)) for i in range(1, 8)], "listing_id long, is_active boolean")
+    got = recommend.recommend(engagements, listings, k=10, neighbours=2).filter("user_id = 99").collect()
+    assert [r["listing_id"] for r in got] == [7]

@@ -102,3 +102,8 @@ def test_to_utc(spark):
     got = [r[0] for r in df.select(F.date_format(rules.to_utc(F.to_timestamp("t"), "Europe/Brussels"),
                                                  "HH:mm")).collect()]
     assert got == ["11:00", "10:00"]
+
+
+def test_long_seller_ids_are_read_whole(spark):
+    df = spark.createDataFrame([("S" + "0" * 60 + "12",), ("S" + "9" * 60,)], "s string")
+    assert [r[0] for r in df.select(rules.seller_user_id("s")).collect()] == [12, None]
