@@ -95,34 +95,24 @@ def duplicate_flag(df: DataFrame, keys: list[str], newest_first: list[str] | Non
     lowest), then the smallest remaining columns in table order, NULL first; identical copies
     are interchangeable. Nothing is dropped, and the column exists also when no key repeats.
 
-    No key is sorted in one task. Rows are first counted per distinct content (identical
-    copies collapse map-side, however many there are); the winning content of each key is
-    found by aggregates over those groups (a ``max`` per preferred column, then a ``min``
-    over the rest); every group is then expanded back to its count of rows, one copy of the
-    winning group unflagged. The result is the input multiset with the flag added.
+    No key is sorted in one task, however many rows or copies it has. The rows of a key are
+    judged in slices, one per input partition; then the slices' first rows are judged among
+    themselves, and each slice's other rows stay in their slice. Rows are passed on as they
+    are, never counted and rebuilt.
     """
     newest_first = newest_first or []
-    cols = df.columns
-    rest = [c for c in cols if c not in keys and c not in newest_first]
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
-
-    def on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
-        renamed = right.select(*[F.col(f"`{c}`").alias(f"__k{keys.index(c)}") if c in keys else F.col(f"`{c}`")
-                                 for c in right.columns])
-        cond = [F.col(f"`{k}`").eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
-        return left.join(renamed, cond).drop(*[f"__k{i}" for i in range(len(keys))])
-
-    content = F.struct(*[F.col(f"`{c}`").alias(c) for c in newest_first + rest])
-    candidates = groups
-    for c in newest_first:
-        best = candidates.groupBy(*keys).agg(F.max(F.col(f"`{c}`")).alias("__best"))
-        candidates = on_keys(candidates, best).filter(F.col(f"`{c}`").eqNullSafe(F.col("__best"))).drop("__best")
-    winners = candidates.groupBy(*keys).agg(F.min(content).alias("__w"))
-    marked = on_keys(groups, winners).withColumn("__win", content.eqNullSafe(F.col("__w")))
-    expanded = marked.select(*[F.col(f"`{c}`") for c in cols], "__win",
-                             F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))).alias("__i"))
-    flag = ~(F.col("__win") & (F.col("__i") == 1))
-    return expanded.select(*[F.col(f"`{c}`") for c in cols], flag.alias("duplicate_flag"))
+    key_cols = [F.col(f"`{c}`") for c in keys]
+    order = [F.col(f"`{c}`").desc_nulls_last() for c in newest_first]
+    order += [F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c not in keys and c not in newest_first]
+    order = order or [F.lit(1)]
+    sliced = df.withColumn("__slice", F.spark_partition_id())
+    in_slice = F.row_number().over(Window.partitionBy(*key_cols, "__slice").orderBy(*order))
+    # Slice -1 holds the first row of every slice.
+    final = sliced.withColumn("__rank", in_slice).withColumn(
+        "__slice", F.when(F.col("__rank") == 1, F.lit(-1)).otherwise(F.col("__slice")))
+    place = F.row_number().over(Window.partitionBy(*key_cols, "__slice").orderBy(*order))
+    flag = (F.col("__slice") != -1) | (place > 1)
+    return final.withColumn("duplicate_flag", flag).drop("__slice", "__rank")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -189,7 +189,18 @@ def test_duplicate_flag_with_a_burst_of_copies_and_null_preference(spark):
     assert flagged.filter(~F.col("duplicate_flag")).count() == 2
 
 
-def test_duplicate_flag_plan_has_no_window(spark):
+def test_duplicate_flag_never_gathers_a_key_in_one_task(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
     plan = quality.duplicate_flag(df, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and all("__slice" in line for line in exchanges)
+    assert "Generate" not in plan
+
+
+def test_duplicate_flag_with_very_many_copies_of_one_row(spark):
+    # Made-up rows: two million copies of one row beside a better one.
+    copies = spark.range(0, 2_000_000, 1, 16).select(F.lit(1).alias("k"), F.lit("b").alias("v"))
+    df = copies.unionByName(spark.createDataFrame([(1, "a"), (None, "n"), (None, "m")], "k int, v string"))
+    counts = quality.duplicate_flag(df, ["k"]).groupBy("k", "v", "duplicate_flag").count().collect()
+    assert {tuple(r) for r in counts} == {(1, "b", True, 2_000_000), (1, "a", False, 1), (None, "m", False, 1),
+                                          (None, "n", True, 1)}
