@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.config import AS_OF, RUN_TS
 from marketlake.functions import rules
 from marketlake.functions.timeutil import midnight_utc, ts_literal, utc_date
-from marketlake.plans.silver import CURRENT_USERS_SQL, SILVER_LISTINGS_SQL, current_users, listings_current
+from marketlake.plans.silver import CURRENT_USERS_SQL, SILVER_LISTINGS_SQL, current_users, latest_users, listings_current
 from marketlake.sources.sinks import write_counted
 from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_table
@@ -22,9 +22,7 @@ from marketlake.sources.tables import read_table
 
 def user_dimension(current: DataFrame, as_of: date = AS_OF, run_ts: datetime = RUN_TS) -> DataFrame:
     """One row per current user with tenure and login-recency segments."""
-    last_login_date = utc_date("last_login")
-    since = F.datediff(F.lit(as_of), last_login_date).cast("int")
-    return current.select(
+    return user_segments(current, as_of).select(
         F.col("surrogate_key").alias("user_key"),
         "user_id",
         F.col("full_name").alias("user_name"),
@@ -32,17 +30,27 @@ def user_dimension(current: DataFrame, as_of: date = AS_OF, run_ts: datetime = R
         F.col("user_status").alias("status"),
         midnight_utc("registration_date").alias("created_date"),
         F.col("account_age_days").alias("tenure_days"),
-        last_login_date.alias("last_login_date"),
+        utc_date("last_login").alias("last_login_date"),
         F.col("location").alias("user_city"),
         F.col("state").alias("user_state"),
         F.col("country").alias("user_country"),
-        rules.tenure_segment("account_age_days").alias("user_segment"),
-        since.alias("days_since_last_login"),
-        rules.recency_segment(since).alias("recency_segment"),
+        "user_segment",
+        "days_since_last_login",
+        "recency_segment",
         ts_literal(run_ts).alias("etl_updated_at"),
     )
 
 
+def user_segments(users: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Add each user's tenure segment, days since the last login and login-recency segment."""
+    since = F.datediff(F.lit(as_of), utc_date("last_login")).cast("int")
+    return users.withColumns({
+        "user_segment": rules.tenure_segment("account_age_days"),
+        "days_since_last_login": since,
+        "recency_segment": rules.recency_segment(since),
+    })
+
+
 def listing_dimension(silver: DataFrame, run_ts: datetime = RUN_TS) -> DataFrame:
     """One row per silver listing with its age segment and geographic key."""
     return silver.select(
@@ -88,7 +96,7 @@ def segment_counts(dim: DataFrame) -> DataFrame:
 
 def user_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many current users fall in each tenure and recency segment."""
-    return segment_counts(user_dimension(current_users(read_table(spark, tables_dir, "user_dumps"))))
+    return segment_counts(user_segments(latest_users(read_table(spark, tables_dir, "user_dumps"))))
 
 
 def attach_sellers(silver: DataFrame, current: DataFrame) -> DataFrame:
@@ -110,8 +118,7 @@ def attach_sellers(silver: DataFrame, current: DataFrame) -> DataFrame:
 
 def listings_with_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = listings_current(read_table(spark, tables_dir, "listing_dumps"))
-    current = current_users(read_table(spark, tables_dir, "user_dumps"))
-    return attach_sellers(silver, current)
+    return attach_sellers(silver, latest_users(read_table(spark, tables_dir, "user_dumps")))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.config import AS_OF, BATCH_SPLIT
@@ -48,10 +48,17 @@ def user_observations(user_dumps: DataFrame) -> DataFrame:
 
 def observations_from_typed(typed: DataFrame) -> DataFrame:
     """One cleaned observation per (user_id, extracted_at) from accepted, typed user rows."""
-    typed = typed.select(*USER_CORE)
-    newest_login = F.coalesce(-F.unix_micros("last_login"), F.lit(2**63 - 1))
-    one = latest_per_key(typed, ["user_id", "extracted_at"], [newest_login])
-    return one.withColumns({
+    return clean_users(latest_per_key(typed.select(*USER_CORE), ["user_id", "extracted_at"], [_newest("last_login")]))
+
+
+def _newest(column: str) -> Column:
+    """Sorts the greatest timestamp first and NULL last."""
+    return F.coalesce(-F.unix_micros(column), F.lit(2**63 - 1))
+
+
+def clean_users(typed: DataFrame) -> DataFrame:
+    """Typed user rows with clean contact details and first names."""
+    return typed.withColumns({
         "email": rules.clean_email("email"),
         "phone_number": rules.clean_phone("phone_number"),
         "first_name": rules.default_first_name("first_name"),
@@ -60,17 +67,20 @@ def observations_from_typed(typed: DataFrame) -> DataFrame:
 
 def enrich_users(history: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Derived user columns and the surrogate key, in the silver column order."""
+    return derive_users(history, as_of).withColumn("surrogate_key", surrogate_key("user_id")).select(*USER_HISTORY_COLUMNS)
+
+
+def derive_users(users: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Add ages, date parts, full name and status to clean user rows."""
     age = rules.days_between(as_of, "registration_date")
-    out = history.withColumns({
-        "surrogate_key": surrogate_key("user_id"),
+    out = users.withColumns({
         "account_age_days": age,
         "created_year": F.year("registration_date"),
         "created_month": F.month("registration_date"),
         "created_day": F.dayofmonth("registration_date"),
         "full_name": rules.full_name("first_name", "last_name"),
     })
-    out = out.withColumn("user_status", rules.user_status("account_age_days", utc_date("last_login"), as_of))
-    return out.select(*USER_HISTORY_COLUMNS)
+    return out.withColumn("user_status", rules.user_status("account_age_days", utc_date("last_login"), as_of))
 
 
 def users_history(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -90,6 +100,17 @@ def current_users(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return current_rows(users_history(user_dumps, as_of))
 
 
+def latest_users(user_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Every user's latest observation, cleansed and with ages and status.
+
+    These are the values of the current version, from one aggregate instead of the whole history.
+    What only versions have (key, validity, number) is missing.
+    """
+    typed = accepted_rows(enforce_users(user_dumps)).select(*USER_CORE)
+    latest = latest_per_key(typed, ["user_id"], [_newest("extracted_at"), _newest("last_login")])
+    return derive_users(clean_users(latest), as_of)
+
+
 def merge_users(history: DataFrame, batch_dumps: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Apply a batch of raw user extracts to stored (enriched) history."""
     return merge_typed_users(history, accepted_rows(enforce_users(batch_dumps)), as_of)

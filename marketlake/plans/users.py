@@ -9,12 +9,12 @@ from marketlake.functions import rules
 from marketlake.functions.timeutil import utc_month
 from marketlake.operators.components import connected_components
 from marketlake.operators.dedup import engagements_dedup, transactions_dedup
-from marketlake.plans.silver import CURRENT_USERS_SQL, current_users
+from marketlake.plans.silver import CURRENT_USERS_SQL, latest_users
 from marketlake.sources.tables import read_table
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_users(read_table(spark, tables_dir, "user_dumps"))
+    return latest_users(read_table(spark, tables_dir, "user_dumps"))
 
 
 def verification(current: DataFrame) -> DataFrame:
