@@ -65,6 +65,16 @@ def test_listing_dimension_adds_no_shuffle(spark, sf0001):
     assert dim == base
 
 
+def test_reports_of_latest_values_build_no_history(spark, sf0001):
+    for report in (users.verified_users_pct, gold.user_segment_counts):
+        assert "Window" not in _plan(report(spark, sf0001))
+
+
+def test_approximate_users_take_one_pass(spark, sf0001):
+    # One scan of each of the two activity tables.
+    assert _plan(engagement.approx_distinct_users(spark, sf0001)).count("FileScan parquet") == 2
+
+
 def test_completeness_is_one_scan(spark, sf0001):
     plan = _plan(bronze.completeness_report(spark, sf0001))
     assert plan.count("FileScan parquet") == 2  # one per table, whatever the number of columns
