@@ -7,7 +7,7 @@ sketch value only if they share those runs and their order, so the chance follow
 similarity, not just their common vocabulary.
 
 Texts with the same words are one text from the start. Texts that share a sketch value are compared
-with the smallest text of that value, never all with all, so a value that a third of the texts have
+with one text of that value, never all with all, so a value that a third of the texts have
 costs one comparison per text. The comparison aligns the two sequences within a band around the
 diagonal and counts the runs that stay in order; connected components over the accepted pairs
 are the classes.
@@ -135,16 +135,29 @@ def _verified(size: int, least: float):
     return run
 
 
-def _candidate_pairs(texts: DataFrame) -> DataFrame:
+def _shared_values(texts: DataFrame) -> DataFrame:
+    """(content, doc, nr, value, n) of the sketch values that n > 1 texts have.
+
+    Besides each value by itself there is each with the next one: texts that share both are more alike.
+    """
+    both = F.transform("sketch", lambda value, i: F.xxhash64(value, F.get("sketch", (i + 1) % F.size("sketch"))))
+    values = texts.select("content", "doc", F.posexplode(F.concat("sketch", both)).alias("nr", "value"))
+    sizes = values.groupBy("nr", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return values.join(sizes, ["nr", "value"])
+
+
+def _candidate_pairs(shared: DataFrame) -> DataFrame:
     """Texts paired with the first text of each sketch value they have.
 
-    Which text comes first differs between three groups of hash functions, so a text whose first mate
-    turns out to be too different meets others.
+    For every other value the first text is the one that shares most with others: copies that were changed in
+    different places are often alike only through their original. For the rest it is drawn, in four
+    ways, so a text whose first mate turns out to be too different meets others.
     """
-    buckets = texts.select("content", "doc", F.posexplode("sketch").alias("nr", "value")).withColumn(
-        "mate", F.struct(F.xxhash64("content", F.col("nr") % 3), "content", "doc"))
-    first = buckets.groupBy("nr", "value").agg(F.min("mate").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    met = buckets.join(first, ["nr", "value"]).filter("content <> first.content")
+    popular = shared.groupBy("content").agg(F.sum("n").alias("popularity"))
+    order = F.when(F.col("nr") % 2 == 0, -F.col("popularity")).otherwise(F.xxhash64("content", F.col("nr") % 8))
+    mates = shared.join(popular, "content").withColumn("mate", F.struct(order, "content", "doc"))
+    first = mates.groupBy("nr", "value").agg(F.min("mate").alias("first"))
+    met = shared.join(first, ["nr", "value"]).filter("content <> first.content")
     a_first = F.col("content") < F.col("first.content")
     own, other = F.struct("content", "doc"), F.struct("first.content", "first.doc")
     return met.select(F.when(a_first, own).otherwise(other).alias("a"), F.when(a_first, other).otherwise(own).alias("b")).distinct()
@@ -178,7 +191,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, shingle_words:
                       .withColumn("row", F.monotonically_increasing_id()), "sketches")
     texts = sketched.filter("content is not null").groupBy("content").agg(
         F.min(F.struct("doc", "sketch")).alias("first")).select("content", "first.*")
-    pairs = stored(_candidate_pairs(texts), "pairs")
+    pairs = stored(_candidate_pairs(stored(_shared_values(texts), "shared")), "pairs")
     whole = keyed.select("doc", "text")
     compared = (pairs.join(whole.withColumnsRenamed({"doc": "doc_a", "text": "text_a"}), F.col("a.doc") == F.col("doc_a"))
                 .join(whole.withColumnsRenamed({"doc": "doc_b", "text": "text_b"}), F.col("b.doc") == F.col("doc_b"))

@@ -96,3 +96,25 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_no_rows(spark):
     assert near_duplicate_classes(spark, spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_copies_that_are_alike_only_through_their_original(spark):
+    # Each copy changes other words of the original, so two copies differ twice as much as a copy and the original.
+    draw = random.Random(4)
+    original = [f"w{i}" for i in range(400)]
+    texts = [" ".join(original)]
+    for copy in range(150):
+        changed = list(original)
+        for at in draw.sample(range(5, 390), 8):
+            changed[at] = f"c{copy}n{at}"
+        texts.append(" ".join(changed))
+    docs = spark.createDataFrame([(1000 - i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = near_duplicate_classes(spark, docs).collect()
+    alike = {1000 - i for i, text in enumerate(texts) if jaccard(texts[0], text) >= 0.8}
+    assert len(alike) > 140
+    assert len({r["class_id"] for r in got if r["doc_id"] in alike}) == 1
+
+
+def jaccard(a: str, b: str) -> float:
+    x, y = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (a.split(), b.split()))
+    return len(x & y) / len(x | y)
