@@ -61,12 +61,13 @@ class WordTokenizer:
             self.older, self.ids, self.cores = self.ids, {}, {}
         known = words & self.older.keys()
         self.ids.update((w, self.older[w]) for w in known)
-        # Letters and the punctuation after them are tokenised apart, and A to Z as a to z.
+        # Letters and the punctuation after them are tokenised apart, and A to Z as a to z. A letter whose small
+        # form ends in an accent of its own is no such case: the accent joins the punctuation.
         parts, whole = [], []
         for word in words - known:
             text = word.decode()
             core = text.rstrip(string.punctuation)
-            if core.isalpha():
+            if core.isalpha() and core.lower().isalpha():
                 parts.append((word, core.lower() if core.isascii() else core, text[len(core):]))
             else:
                 whole.append(word)
