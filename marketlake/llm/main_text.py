@@ -3,8 +3,8 @@
 Pages of one host are mostly made from one template. The document trees of a few pages of each host are
 aligned by simple tree matching: nodes match if their labels and, in order, most of their children do. What is
 the same in matched nodes belongs to the template; where the text varies is a slot. The host's wrapper is the
-path to the part of the page that holds most of the varying text, and the constant texts around it. A page's
-main text is what stands at that path, without the constant texts and without elements that say
+path to the part of the page that holds most of the varying text, and the constant elements within it. A page's
+main text is what stands at that path, without the constant elements and without elements that say
 themselves that they are no article (menus, forms, adverts, comments and so on).
 """
 
@@ -14,6 +14,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,9 +40,10 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _SCOPES = {"ul", "ol", "dl", "table", "select", "html", "body", "article", "section", "div", "main"}
 _NO_ARTICLE = set("nav aside footer form button select dialog menu head video audio canvas".split())
 _NO_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|toolbar|comments?|"
+    r"(?:^|[\s_-])(?<!\bhas-)(?<!\bwith-)(?<!\bno-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|toolbar|comments?|"
     r"disqus|repl(?:y|ies)|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|"
     r"related|recommended|pagination|pager|search|widget|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+_HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 _CONTAINERS = set("html body div section article main table tbody tr td center".split())
 
 
@@ -81,7 +83,10 @@ def parse(page: str) -> Node:
                 if opened[i].tag in _SCOPES:
                     break
         inside = any(n.tag in ("article", "main") for n in opened)
-        skip = tag in _NO_ARTICLE or tag == "header" and not inside or bool(names and tag not in ("html", "body", "article", "main") and _NO_ARTICLE_NAMES.search(names))
+        named = names if tag not in ("html", "body", "article", "main") else ""
+        # An article's own header holds its title.
+        header = not inside and (tag == "header" or _HEADER_NAMES.search(named))
+        skip = bool(tag in _NO_ARTICLE or header or _NO_ARTICLE_NAMES.search(named))
         node = Node(f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag, tag, skip)
         opened[-1].children.append(node)
         if tag not in _VOID and not found[4].endswith("/"):
@@ -175,13 +180,13 @@ def _total(node: list) -> int:
     return node[3] + sum(map(_total, node[1]))
 
 
-def _varying(a: list, b: list, pairs: list, path: tuple, slots: dict, constant: set) -> int:
-    """Add up the varying text below each path; note constant texts."""
+def _varying(a: list, b: list, pairs: list, path: tuple, slots: dict, constant: Counter) -> int:
+    """Add up the varying text below each path; count elements with constant text and nothing else."""
     found = 0
     if a[2] != b[2]:
         found = a[3] + b[3]
-    elif a[3]:
-        constant.add((path, a[2]))
+    elif a[3] and not a[1] and not b[1]:
+        constant[path, a[2]] += 1
     in_pairs = {id(n) for p in pairs for n in p[:2]}
     found += sum(_total(n) for side in (a, b) for n in side[1] if id(n) not in in_pairs)
     for p, q, inner in pairs:
@@ -191,16 +196,17 @@ def _varying(a: list, b: list, pairs: list, path: tuple, slots: dict, constant:
 
 
 def induce(pages: list[list]) -> dict:
-    """The wrapper of a host: ``path`` to its main slot and ``constant`` texts (hashes) around it.
+    """The wrapper of a host: ``path`` to its main slot and the ``constant`` elements (label, hash of the text) in it.
 
-    Equal pages and single pages tell nothing apart, so all of their text counts as varying.
+    Equal pages and single pages tell nothing apart, so all of their text counts as varying. An element is constant if
+    three different pages or more all have it. An ``article`` says itself what belongs to it and has none.
     """
     slots: dict[tuple, int] = {}
-    constant: set = set()
+    constant: Counter = Counter()
+    pages = [page for i, page in enumerate(pages) if page not in pages[:i]]
     for i, a in enumerate(pages):
         for b in pages[i + 1:]:
-            if a != b:
-                _varying(a, b, matched(a, b)[1], (), slots, constant)
+            _varying(a, b, matched(a, b)[1], (), slots, constant)
     if not slots:
         empty = ["", [], -1, 0]
         for a in pages:
@@ -215,7 +221,8 @@ def induce(pages: list[list]) -> dict:
         path = best
         if path[-1].split(".")[0] == "article":
             break
-    return {"path": path, "constant": sorted({h for p, h in constant if p[:len(path)] != path})}
+    always = len(pages) * (len(pages) - 1) // 2 if len(pages) > 2 and not (path and path[-1].split(".")[0] == "article") else None
+    return {"path": path, "constant": sorted({(p[-1], h) for (p, h), n in constant.items() if n == always and len(p) > len(path) and p[:len(path)] == path})}
 
 
 def _sizes(node: list, path: tuple, slots: dict) -> None:
@@ -225,6 +232,18 @@ def _sizes(node: list, path: tuple, slots: dict) -> None:
         _sizes(child, below, slots)
 
 
+def _skip_constant(node: Node, constant: set) -> None:
+    """Skip the elements below a node that belong to the template."""
+    todo = [node]
+    while todo:
+        for child in todo.pop().children:
+            if isinstance(child, Node) and child.tag not in _INLINE and not child.skip:
+                if all(isinstance(c, str) or c.tag in _INLINE for c in child.children):
+                    child.skip = (child.label, skeleton(child)[2]) in constant
+                else:
+                    todo.append(child)
+
+
 def extract(page: str, wrapper: dict) -> str:
     """The main text of a page under its host's wrapper."""
     tree = parse(page)
@@ -236,6 +255,9 @@ def extract(page: str, wrapper: dict) -> str:
             own = induce([skeleton(tree)])
             return "\n\n".join(blocks(tree)) if own["path"] == wrapper["path"] else extract(page, own)
         found = below
+    if constant := {(label, text) for label, text in wrapper["constant"]}:
+        for node in found:
+            _skip_constant(node, constant)
     return "\n\n".join(text for n in found for text in blocks(n))
 
 

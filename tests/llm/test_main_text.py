@@ -36,6 +36,22 @@ def test_unnamed_parts_are_told_apart_by_comparison():
     assert matched(skeleton(parse("<div><p>a<ul><li>b</ul></div>")), skeleton(parse("<div><ul><li>x</ul></div>")))[0] == 4
 
 
+def test_constant_elements_among_the_text_are_template():
+    def page(i: int) -> str:
+        return (f"<body><div class='page has-sidebar'><h2>Title {i}</h2><p>First text {i}<p>Always said<div class=z>Read <b>on</b> daily</div>"
+                f"<h3>Part {i}</h3><p>Second text {i * 7}</div></body>")
+
+    trees = [skeleton(parse(page(i))) for i in (1, 2, 3)]
+    assert extract(page(8), induce(trees)) == "Title 8\n\nFirst text 8\n\nAlways said\n\nPart 8\n\nSecond text 56"
+    # Two pages can have a text in common by chance.
+    assert "Read on daily" in extract(page(8), induce([*trees[:2], trees[0]]))
+
+
+def test_an_articles_header_holds_its_title():
+    page = "<div class=site-header>Shop</div><article><div class=entry-header><h1>Title</h1></div><p>Text<div class=share-bar>Send</div></article>"
+    assert extract(page, induce([skeleton(parse(page))])) == "Title\n\nText"
+
+
 def test_odd_pages(spark):
     rows = [(1, "http://a.example/1", None), (2, None, ""), (3, "::", "no markup &lt;b&gt;\n at  all"), (4, "http://a.example/2", "<nav>x</nav>"),
             (5, "http://a.example/3", "<article><p>" + "long " * 50_000 + "</article>"), (6, "http://a.example/3", "<div></p></b><p>open <b>text"),
