@@ -6,11 +6,12 @@ sketch takes the runs with the smallest hashes and keeps them *in text order*. T
 sketch value only if they share those runs and their order, so the chance follows their edit
 similarity, not just their common vocabulary.
 
-Texts with the same words are one text from the start. Texts that share a sketch value are compared
-with one text of that value, never all with all, so a value that a third of the texts have
-costs one comparison per text. The comparison aligns the two sequences within a band around the
-diagonal and counts the runs that stay in order; connected components over the accepted pairs
-are the classes.
+Texts with the same words are one text from the start. Texts that share a sketch value are first compared
+with one text of that value, which puts most copies in one class at a cost of one comparison per text. Texts
+of a value that are still in different classes then all meet each other. Profiles of 1024 bits rule out most of
+these pairs without their texts: two texts differ in at least as many runs as their profiles do in bits. The
+comparison aligns the two sequences within a band around the diagonal and counts the runs that stay in
+order; connected components over the accepted pairs are the classes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from marketlake.operators.components import component_roots
 from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_table
 
+#: 64-bit words of a profile, and texts in each of the blocks into which the texts of a sketch value are split.
+_PROFILE_WORDS = 16
+_BLOCK = 1000
+
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -78,6 +83,12 @@ def _content(shingles: np.ndarray) -> bytes:
     return np.array([np.bitwise_xor.reduce(mix(shingles + seed * nr)) for seed in _SEEDS[:2]], ">u8").tobytes()
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """Bits that each run of a text flips one of, so a run that only one of two texts has changes one bit at most."""
+    flips = np.bincount((mix(shingles) % np.uint64(64 * _PROFILE_WORDS)).astype(np.int64), minlength=64 * _PROFILE_WORDS)
+    return np.packbits(flips % 2 == 1).tobytes()
+
+
 def _sketched(size: int, sketches: int, order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +98,9 @@ def _sketched(size: int, sketches: int, order: int):
                     "doc": batch.column(0).slice(row, len(texts)), "text_hash": batch.column(1).slice(row, len(texts)),
                     "content": pa.array([_content(x) if len(x) else None for x in found], pa.binary()),
                     "sketch": pa.array([_sketch(x, sketches, order).view(np.int64) if len(x) else None for x in found],
-                                       pa.list_(pa.int64()))})
+                                       pa.list_(pa.int64())),
+                    "runs": pa.array([len(x) for x in found], pa.int64()),
+                    "profile": pa.array([_profile(x) for x in found], pa.binary())})
 
     return run
 
@@ -163,6 +176,71 @@ def _candidate_pairs(shared: DataFrame) -> DataFrame:
     return met.select(F.when(a_first, own).otherwise(other).alias("a"), F.when(a_first, other).otherwise(own).alias("b")).distinct()
 
 
+def _unmet_members(shared: DataFrame, texts: DataFrame, roots: DataFrame, sketches: int) -> DataFrame:
+    """The texts of every sketch value whose texts are in more than one class, once for each pair of blocks they are in.
+
+    A value of two texts needs no second look. Pairs of values are left out, as who shares one shares both values.
+    """
+    classed = (shared.filter((F.col("nr") < sketches) & (F.col("n") > 2)).select("content", "nr", "value", "n")
+               .join(roots, "content", "left").withColumn("class", F.xxhash64(F.coalesce("root", "content"))).drop("root"))
+    split = classed.groupBy("nr", "value").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
+    blocks = F.ceil(F.col("n") / _BLOCK)
+    own, other = F.pmod(F.xxhash64("content"), blocks), F.col("other")
+    return (classed.join(split.select("nr", "value"), ["nr", "value"]).join(texts.select("content", "doc", "runs", "profile"), "content")
+            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .select(F.xxhash64("nr", "value", F.least("own", other), F.greatest("own", other)).alias("key"),
+                    F.signum(F.col("own") - other).cast("long").alias("side"), "class", "runs", "profile", "content", "doc"))
+
+
+def _close_pairs(least: float):
+    """Pairs of different classes, from rows sorted by key, that can have a similarity of ``least`` by length and profile."""
+
+    def pairs_of(rows: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        side, label, size = (rows.column(i).to_numpy() for i in (1, 2, 3))
+        profile = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint64).reshape(-1, _PROFILE_WORDS)
+        ends = rows.select(["content", "doc"])
+        for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            nr = np.arange(first, last)
+            left, right = nr[side[nr] <= 0], nr[side[nr] >= 0]
+            step = max(1, 200_000 // max(1, len(right)))
+            for at in range(0, len(left), step):
+                a, b = left[at:at + step, None], right[None, :]
+                # Within a block each text stands on both sides.
+                fits = (label[a] != label[b]) & ((side[a] < 0) | (a < b)) & (
+                    np.minimum(size[a], size[b]) >= least * np.maximum(size[a], size[b]))
+                i, j = np.nonzero(fits)
+                i, j = a[i, 0], b[0, j]
+                differ = np.bitwise_count(profile[i] ^ profile[j]).sum(axis=1, dtype=np.int64)
+                close = differ <= (1 - least) / (1 + least) * (size[i] + size[j]) + 1e-6
+                if close.any():
+                    x, y = ends.take(pa.array(i[close])), ends.take(pa.array(j[close]))
+                    yield from pa.table([*x.columns, *y.columns], names=["content_a", "doc_a", "content_b", "doc_b"]).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([*rest, batch])
+            new = np.flatnonzero(np.diff(rows.column(0).to_numpy())) + 1
+            if len(new):
+                yield from pairs_of(rows, np.append(0, new))
+            rest = rows.slice(new[-1] if len(new) else 0).to_batches()
+        if rest:
+            rows = pa.Table.from_batches(rest)
+            yield from pairs_of(rows, np.array([0, rows.num_rows]))
+
+    return run
+
+
+def _unmet_pairs(members: DataFrame, met: DataFrame, least: float) -> DataFrame:
+    """Pairs of members of one sketch value that are in different classes and have not been compared."""
+    close = (members.repartition("key").sortWithinPartitions("key")
+             .mapInArrow(_close_pairs(least), "content_a binary, doc_a long, content_b binary, doc_b long"))
+    x, y = (F.struct(F.col(f"content_{side}").alias("content"), F.col(f"doc_{side}").alias("doc")) for side in "ab")
+    return close.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct().join(met, ["a", "b"], "left_anti")
+
+
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
                            sketches: int = 24, order: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``class_id``, ``class_size`` and ``kept``.
@@ -171,7 +249,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, shingle_words:
     ``similarity`` of all their runs of ``shingle_words`` words stand in both, in the same order; classes
     are closed under links. ``class_id`` is the smallest doc_id of the class and ``kept`` marks one
     row of it. A pair of similarity 0.8 shares none of the 24 sketch values about once in ten
-    million pairs.
+    million pairs; pairs that share one are compared unless they are in one class already.
 
     Texts without words (NULL and empty ones too) are like no other text: each such row is its own class
     and is kept. Texts shorter than a run are linked only if their words are equal. Rows that
@@ -187,20 +265,32 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, shingle_words:
     last = int(np.iinfo(np.int64).max)
     keyed = docs.select(F.coalesce("doc_id", F.lit(last)).alias("doc"), F.xxhash64("text").alias("text_hash"), "text")
     sketched = stored(keyed.mapInArrow(_sketched(shingle_words, sketches, order),
-                                       "doc long, text_hash long, content binary, sketch array<long>")
+                                       "doc long, text_hash long, content binary, sketch array<long>, runs long, profile binary")
                       .withColumn("row", F.monotonically_increasing_id()), "sketches")
     texts = sketched.filter("content is not null").groupBy("content").agg(
-        F.min(F.struct("doc", "sketch")).alias("first")).select("content", "first.*")
-    pairs = stored(_candidate_pairs(stored(_shared_values(texts), "shared")), "pairs")
+        F.min(F.struct("doc", "sketch", "runs", "profile")).alias("first")).select("content", "first.*")
+    shared = stored(_shared_values(texts), "shared")
     whole = keyed.select("doc", "text")
-    compared = (pairs.join(whole.withColumnsRenamed({"doc": "doc_a", "text": "text_a"}), F.col("a.doc") == F.col("doc_a"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(whole.withColumnsRenamed({"doc": "doc_a", "text": "text_a"}), F.col("a.doc") == F.col("doc_a"))
                 .join(whole.withColumnsRenamed({"doc": "doc_b", "text": "text_b"}), F.col("b.doc") == F.col("doc_b"))
-                .select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), "text_a", "text_b"))
-    links = compared.mapInArrow(_verified(shingle_words, similarity), "a binary, b binary")
-    roots = component_roots(spark, links, "a", "b").select(F.col("node").alias("content"), "root")
+                .select(F.col("a.content").alias("a"), F.col("b.content").alias("b"), "text_a", "text_b")
+                .mapInArrow(_verified(shingle_words, similarity), "a binary, b binary"))
+
+    def rooted(links: DataFrame) -> DataFrame:
+        return component_roots(spark, links, "a", "b").select(F.col("node").alias("content"), "root")
+
+    pairs = stored(_candidate_pairs(shared), "pairs")
+    links = stored(linked(pairs), "links")
+    roots = rooted(links)
+    unmet = stored(_unmet_pairs(_unmet_members(shared, texts, roots, sketches), pairs, similarity), "unmet-pairs")
+    more = stored(linked(unmet), "more-links")
+    if not more.isEmpty():
+        roots = rooted(links.unionByName(more))
     # A row without words is a class of its own, under its own row number.
     group = F.coalesce("root", "content", F.col("row").cast("string").cast("binary"))
-    rows = sketched.drop("sketch").join(roots, "content", "left").select("doc", "text_hash", "row", group.alias("group"))
+    rows = sketched.drop("sketch", "runs", "profile").join(roots, "content", "left").select("doc", "text_hash", "row", group.alias("group"))
     classes = rows.groupBy("group").agg(F.min(F.struct("doc", "text_hash", "row")).alias("first"),
                                         F.count(F.lit(1)).alias("class_size"))
     return rows.join(classes, "group").select(

@@ -115,6 +115,20 @@ def test_copies_that_are_alike_only_through_their_original(spark):
     assert len({r["class_id"] for r in got if r["doc_id"] in alike}) == 1
 
 
+def test_twins_in_a_large_family_meet(spark):
+    # All texts share most of their wording but are just too different; each has one twin that is alike enough.
+    common, texts = [f"w{i}" for i in range(300)], []
+    for family in range(400):
+        one = [f"f{family}n{i}" if i % 40 == 20 and i < 280 else w for i, w in enumerate(common)]
+        two = [f"t{family}n{i}" if i % 40 == 0 and 0 < i < 280 else w for i, w in enumerate(one)]
+        texts += [" ".join(one), " ".join(two)]
+    assert all(jaccard(texts[i], texts[i + 1]) >= 0.8 for i in range(0, 800, 2))
+    assert max(jaccard(texts[0], text) for text in texts[2:]) < 0.8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(spark, docs).collect()}
+    assert got == {i: i - i % 2 for i in range(800)}
+
+
 def jaccard(a: str, b: str) -> float:
     x, y = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (a.split(), b.split()))
     return len(x & y) / len(x | y)
