@@ -65,7 +65,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     found = rules()
     joined = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _NO_WORD, " "))
     # Every signature holds one of these, so a text without them needs no closer look.
-    likely = F.col("joined").rlike(r"(?i)licen[sc]|gpl|cc|cddl|cecill|eupl|epl|mpl|asl|wtfpl|all rights|permission|redistribution|this |public domain")
+    likely = F.col("joined").rlike(r"(?i)licen[sc]|gpl|cc|cddl|cecill|eupl|epl|mpl|asl|wtfpl|all rights|permission|redistribution|this |public domain|creative commons")
     lower = F.translate("joined", string.ascii_uppercase, string.ascii_lowercase)
     detections = _not_contained(F.col("matches"))
     return (docs.select("doc_id", joined.alias("joined"))

@@ -51,6 +51,25 @@ def test_made_up_sentences(spark):
     assert scan_licenses(docs.limit(0)).collect() == []
 
 
+def shortest_matches(pattern: str) -> list[str]:
+    """What a pattern matches without its optional parts, for each of its alternatives."""
+    pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern)
+    while optional := re.search(r"\((?:\?:)[^()]*\)\?", pattern):
+        pattern = pattern.replace(optional[0], "")
+    pattern = re.sub(r"[^)]\?(?!:)", "", pattern)
+    if group := re.search(r"\(\?:([^()]*)\)", pattern):
+        return [text for part in group[1].split("|") for text in shortest_matches(pattern.replace(group[0], part, 1))]
+    return [pattern]
+
+
+def test_the_shortest_match_of_every_rule_is_found(spark):
+    texts = [(text, r.label) for r in rules() for text in shortest_matches(r.pattern)]
+    assert all(any(re.fullmatch(r.pattern, text) for r in rules() if r.label == label) for text, label in texts)
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    missed = [texts[r["doc_id"]] for r in scan_licenses(docs).collect() if not r["detections"]]
+    assert missed == []
+
+
 def test_plan_has_no_python_and_no_shuffle(spark, sf0001):
     plan = document_licenses(spark, sf0001)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
