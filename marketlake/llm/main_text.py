@@ -3,7 +3,7 @@
 Pages of one host are mostly made from one template. The document trees of a few pages of each host are
 aligned by simple tree matching: nodes match if their labels and, in order, most of their children do. What is
 the same in matched nodes belongs to the template; where the text varies is a slot. The host's wrapper is the
-path to the part of the page that holds most of the varying text, and the constant elements within it. A page's
+path to the smallest part of the page that holds all varying text, or to its articles, and the constant elements within it. A page's
 main text is what stands at that path, without the constant elements and without elements that say
 themselves that they are no article (menus, forms, adverts, comments and so on).
 """
@@ -195,6 +195,18 @@ def _varying(a: list, b: list, pairs: list, path: tuple, slots: dict, constant:
     return found
 
 
+def _main_path(slots: dict, share: float) -> tuple:
+    """Down to an article, or as far as one container holds at least this share of its parent's varying text."""
+    path: tuple = ()
+    while not (path and path[-1].split(".")[0] == "article"):
+        below = {p: n for p, n in slots.items() if len(p) == len(path) + 1 and p[:-1] == path and p[-1].split(".")[0] in _CONTAINERS}
+        best = max(below, key=lambda p: (below[p], p), default=None)
+        if best is None or below[best] < share * slots[path]:
+            break
+        path = best
+    return path
+
+
 def induce(pages: list[list]) -> dict:
     """The wrapper of a host: ``path`` to its main slot and the ``constant`` elements (label, hash of the text) in it.
 
@@ -212,15 +224,9 @@ def induce(pages: list[list]) -> dict:
         for a in pages:
             _varying(a, empty, [], (), slots, constant)
             _sizes(a, (), slots)
-    path: tuple = ()
-    while True:
-        below = {p: n for p, n in slots.items() if len(p) == len(path) + 1 and p[:-1] == path and p[-1].split(".")[0] in _CONTAINERS}
-        best = max(below, key=lambda p: (below[p], p), default=None)
-        if best is None or below[best] < 0.6 * slots[path]:
-            break
-        path = best
-        if path[-1].split(".")[0] == "article":
-            break
+    path = _main_path(slots, 0.6)
+    if not (path and path[-1].split(".")[0] == "article"):
+        path = _main_path(slots, 1)
     always = len(pages) * (len(pages) - 1) // 2 if len(pages) > 2 and not (path and path[-1].split(".")[0] == "article") else None
     return {"path": path, "constant": sorted({(p[-1], h) for (p, h), n in constant.items() if n == always and len(p) > len(path) and p[:len(path)] == path})}
 
@@ -233,15 +239,26 @@ def _sizes(node: list, path: tuple, slots: dict) -> None:
 
 
 def _skip_constant(node: Node, constant: set) -> None:
-    """Skip the elements below a node that belong to the template."""
+    """Skip the elements below a node that belong to the template; like neighbours count as one, as in ``skeleton``."""
     todo = [node]
     while todo:
+        alike: list[list[Node]] = []
         for child in todo.pop().children:
             if isinstance(child, Node) and child.tag not in _INLINE and not child.skip:
-                if all(isinstance(c, str) or c.tag in _INLINE for c in child.children):
-                    child.skip = (child.label, skeleton(child)[2]) in constant
-                else:
+                if any(isinstance(c, Node) and c.tag not in _INLINE and not c.skip for c in child.children):
                     todo.append(child)
+                    alike.append([])
+                elif alike and alike[-1] and alike[-1][0].label == child.label:
+                    alike[-1].append(child)
+                else:
+                    alike.append([child])
+        for group in filter(None, alike):
+            text = skeleton(group[0])[2]
+            for child in group[1:]:
+                text = zlib.crc32(b"%d" % skeleton(child)[2], text)
+            if (group[0].label, text) in constant:
+                for child in group:
+                    child.skip = True
 
 
 def extract(page: str, wrapper: dict) -> str:

@@ -47,6 +47,15 @@ def test_constant_elements_among_the_text_are_template():
     assert "Read on daily" in extract(page(8), induce([*trees[:2], trees[0]]))
 
 
+def test_title_and_lead_beside_the_largest_container_stay():
+    def page(i: int) -> str:
+        return (f"<body><div class=top><ul><li>Home<li>Products</ul></div><div class=post><h1>Title {i}</h1><div class=lead><p>Lead {i}</div>"
+                f"<ul><li>Print<li>Save</ul><div class=entry><p>{f'Long text {i} ' * 20}</div></div><div class=end>All about us</div></body>")
+
+    wrapper = induce([skeleton(parse(page(i))) for i in (1, 2, 3)])
+    assert extract(page(8), wrapper) == "Title 8\n\nLead 8\n\n" + " ".join(["Long text 8"] * 20)
+
+
 def test_an_articles_header_holds_its_title():
     page = "<div class=site-header>Shop</div><article><div class=entry-header><h1>Title</h1></div><p>Text<div class=share-bar>Send</div></article>"
     assert extract(page, induce([skeleton(parse(page))])) == "Title\n\nText"
