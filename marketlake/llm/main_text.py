@@ -27,18 +27,22 @@ from marketlake.sources.tables import read_table
 #: Pages of each host whose trees are aligned.
 SAMPLE_PAGES = 4
 
+#: Drawings and embedded pages are left out only up to their own end tag: without one, the page goes on after the tag.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|iframe|svg|math|object)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(?P<embedded>iframe|svg|object)\b[^>]*(?<!/)>.*?</(?P=embedded)\s*>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output q ruby rb rp rt s samp small span "
-              "strike strong sub sup time tt u var wbr br".split())
+              "strike strong sub sup time tt u var wbr br "
+              "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+              "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Elements that end where one of these begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
              "option": {"option", "optgroup"}}
 _SCOPES = {"ul", "ol", "dl", "table", "select", "html", "body", "article", "section", "div", "main"}
-_NO_ARTICLE = set("nav aside footer form button select dialog menu head video audio canvas".split())
+_NO_ARTICLE = set("nav aside footer form button select dialog menu head video audio canvas annotation annotation-xml".split())
 _NO_ARTICLE_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!\bhas-)(?<!\bwith-)(?<!\bno-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|toolbar|comments?|"
     r"disqus|repl(?:y|ies)|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|"
@@ -63,10 +67,10 @@ def parse(page: str) -> Node:
         if found.start() > at:
             opened[-1].children.append(page[at:found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found["tag"] or "").lower()
         if not tag:
             continue
-        if found[2]:
+        if found["end"]:
             for i in range(len(opened) - 1, 0, -1):
                 if opened[i].tag == tag:
                     del opened[i:]
@@ -74,7 +78,7 @@ def parse(page: str) -> Node:
                 if opened[i].tag in _SCOPES and tag in _INLINE | {"p", "li"}:
                     break
             continue
-        names = " ".join(x.strip("\"'") for x in _NAMES.findall(found[4])) if found[4] else ""
+        names = " ".join(x.strip("\"'") for x in _NAMES.findall(found["attributes"])) if found["attributes"] else ""
         if tag not in _INLINE:
             for i in range(len(opened) - 1, 0, -1):
                 if opened[i].tag == "p" or tag in _ENDED_BY.get(opened[i].tag, ()):
@@ -89,7 +93,7 @@ def parse(page: str) -> Node:
         skip = bool(tag in _NO_ARTICLE or header or _NO_ARTICLE_NAMES.search(named))
         node = Node(f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag, tag, skip)
         opened[-1].children.append(node)
-        if tag not in _VOID and not found[4].endswith("/"):
+        if tag not in _VOID and not found["attributes"].endswith("/"):
             opened.append(node)
     if at < len(page):
         opened[-1].children.append(page[at:])

@@ -61,6 +61,12 @@ def test_an_articles_header_holds_its_title():
     assert extract(page, induce([skeleton(parse(page))])) == "Title\n\nText"
 
 
+def test_drawings_and_formulas_do_not_cut_the_text():
+    page = ("<article><h1>Title</h1><svg class=icon /><p>For <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> it holds.</p>"
+            "<svg><text>drawn</text></svg><math/><p>Then</p><iframe src='x'/><object data=y><p>Last</p></article>")
+    assert extract(page, induce([skeleton(parse(page))])) == "Title\n\nFor x=2 it holds.\n\nThen\n\nLast"
+
+
 def test_odd_pages(spark):
     rows = [(1, "http://a.example/1", None), (2, None, ""), (3, "::", "no markup &lt;b&gt;\n at  all"), (4, "http://a.example/2", "<nav>x</nav>"),
             (5, "http://a.example/3", "<article><p>" + "long " * 50_000 + "</article>"), (6, "http://a.example/3", "<div></p></b><p>open <b>text"),
