@@ -2,7 +2,7 @@
 
 Four kinds of evidence are multiplied as in Bayes' rule:
 
-* the *text*: byte trigrams under a model of each language, fitted on a bounded number of labelled texts;
+* the *text*: byte trigrams under a model of each language, fitted on a bounded number of labelled texts of each;
 * the *declared* language, as reliable as declarations turn out to be over all rows;
 * the *address*: languages of the other rows of the same host, smoothed with those of its domain, of its
   address suffix and of all rows, so a host with few rows leans on the level above.
@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -70,9 +70,15 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
-    """Fit on (lang, text) rows; ``sample_rows`` bounds how many are used, picked by a hash of their text."""
-    sample = (labelled.filter("lang is not null and text is not null").select("lang", "text")
-              .orderBy(F.xxhash64("text")).limit(sample_rows))
+    """Fit on (lang, text) rows; ``sample_rows`` bounds how many different texts of each language are used.
+
+    They are picked by a hash of their text, so every labelled language is known, however rare it is.
+    """
+    rows = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
+    smallest = Window.partitionBy("lang").orderBy("draw")
+    drawn = (rows.select("lang", "draw").distinct().withColumn("nr", F.row_number().over(smallest))
+             .filter(F.col("nr") <= sample_rows).select("lang", "draw"))
+    sample = rows.join(drawn, ["lang", "draw"], "left_semi").groupBy("lang", "draw").agg(F.min("text").alias("text")).select("lang", "text")
     counts = sample.mapInArrow(_counted, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.zeros((len(languages), _TRIGRAMS))

@@ -43,6 +43,12 @@ def test_declaration_and_address_decide_where_the_text_cannot(spark):
     assert all(0 <= p <= 1 for _, p in got.values())
 
 
+def test_rare_languages_are_known(spark):
+    rows = [("en", f"{EN} {i}") for i in range(500)] + [("en", EN)] * 500 + [("de", DE), ("el", "το σπίτι που έχτισαν")]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    assert fit_language_model(labelled, sample_rows=5).languages == ["de", "el", "en", UNKNOWN]
+
+
 def test_documents_without_a_language_go(spark):
     schema = "doc_id long, text string, lang string, source string, evidence string"
     rows = [(i, EN, "en", "a", None) for i in range(5)] + [(i, DE, "de", "b", "x") for i in range(5)] + [(9, None, "en", "a", None), (9, "", "en", None, None)]
