@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -87,12 +88,12 @@ def _partial_sketch(size: int, sketch_bits: int):
 
 
 def _merged_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up partial sketches that arrive sorted by block; return the cells hit at least twice, as bits."""
+    """Add up partial sketches that arrive sorted by block; return the cells hit at least twice, as compressed bits."""
     current, once, twice = None, None, None
 
     def result() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"block": pa.array([current], pa.int32()),
-                                           "bits": pa.array([np.packbits(twice).tobytes()], pa.binary())})
+        bits = pa.compress(np.packbits(twice).tobytes(), "zstd", asbytes=True)
+        return pa.RecordBatch.from_pydict({"block": pa.array([current], pa.int32()), "bits": pa.array([bits], pa.binary())})
 
     for batch in batches:
         for block, cells, more in zip(*(batch.column(i).to_pylist() for i in range(3))):
@@ -109,32 +110,31 @@ def _merged_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class Sketch:
-    """Two rows of bits: which cells hold two windows or more. Sent and stored compressed, as few bits are set."""
+    """Two rows of bits: which cells hold two windows or more.
 
-    def __init__(self, rows: np.ndarray):
-        self.rows = rows
+    Few bits are set, so the blocks are kept and sent compressed. Only a task that looks windows up unpacks them.
+    """
 
-    def __getstate__(self) -> tuple:
-        return self.rows.shape, pa.compress(self.rows.tobytes(), "zstd", asbytes=True)
+    def __init__(self, sketch_bits: int, blocks: dict[int, bytes]):
+        self.sketch_bits, self.blocks = sketch_bits, blocks
 
-    def __setstate__(self, state: tuple) -> None:
-        shape, data = state
-        self.rows = np.frombuffer(pa.decompress(data, int(np.prod(shape)), "zstd"), np.uint8).reshape(shape)
+    @cached_property
+    def rows(self) -> np.ndarray:
+        bits, length = np.zeros(2 << self.sketch_bits >> 3, np.uint8), 1 << _BLOCK_BITS >> 3
+        for block, data in self.blocks.items():
+            bits[block * length:(block + 1) * length] = np.frombuffer(pa.decompress(data, length, "zstd"), np.uint8)
+        return bits.reshape(2, -1)
 
 
 def repeated_window_sketch(docs: DataFrame, size: int, sketch_bits: int) -> Sketch:
     """The sketch of all windows of ``docs``, with 2**sketch_bits cells in each row.
 
-    The result is 2**sketch_bits / 4 bytes, however many documents there are.
+    The result is at most 2**sketch_bits / 4 bytes, however many documents there are.
     """
     partial = docs.select("text").mapInArrow(_partial_sketch(size, sketch_bits), "block int, cells binary, more binary")
     merged = (partial.repartition("block").sortWithinPartitions("block")
               .mapInArrow(_merged_sketch, "block int, bits binary"))
-    bits = np.zeros(2 << sketch_bits >> 3, np.uint8)
-    length = 1 << _BLOCK_BITS >> 3
-    for row in merged.toLocalIterator():
-        bits[row["block"] * length:(row["block"] + 1) * length] = np.frombuffer(row["bits"], np.uint8)
-    return Sketch(bits.reshape(2, -1))
+    return Sketch(sketch_bits, {row["block"]: bytes(row["bits"]) for row in merged.collect()})
 
 
 def _estimated_repeated(hashes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
@@ -212,7 +212,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window_words:
 
     A NULL text has no words. Texts shorter than a window keep every word. Rows that repeat a
     doc_id are one document: they don't cut each other. A NULL doc_id counts as larger than all
-    others. The sketch takes 2**sketch_bits / 4 bytes in the driver and in each Python worker.
+    others. The sketch takes 2**sketch_bits / 4 bytes in each Python worker and less in the driver.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     owner = F.coalesce("doc_id", F.lit(int(np.iinfo(np.int64).max)))
