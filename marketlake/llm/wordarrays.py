@@ -120,10 +120,16 @@ def windows(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray
     last = np.repeat(first[1:], tails) - 1 - _within(tails)
     starts[last] = False
     at = np.flatnonzero(starts)
+    total, down = running_hashes(words)
+    return mix((total[at + size] - total[at]) * down[at]), at
+
+
+def running_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(total, scale) with which ``(total[j] - total[i]) * scale[i]`` is a hash of words i to j, wherever they stand."""
     up, down = _OVER_WORDS.get(len(words) + 1)
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:-1], out=total[1:])
-    return mix((total[at + size] - total[at]) * down[at]), at
+    return total, down
 
 
 def _within(counts: np.ndarray) -> np.ndarray:
