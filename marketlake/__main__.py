@@ -1,7 +1,8 @@
 """The jobs that a scheduler starts, as commands.
 
 ``python -m marketlake copy --input FOLDER --output FOLDER`` copies a Parquet dataset; readers follow the
-output's manifest. ``python -m marketlake refresh --users PATH --listings PATH --lake FOLDER --run-ts TIME`` takes one
+output's manifest. ``python -m marketlake export --input PATTERN --output FOLDER`` writes all matching files to a new folder that any
+Parquet reader can open. ``python -m marketlake refresh --users PATH --listings PATH --lake FOLDER --run-ts TIME`` takes one
 batch of raw extracts through the lake and prints the run report.
 """
 
@@ -13,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from marketlake.plans.pipeline import refresh
-from marketlake.sources.sinks import copy_overwrite
+from marketlake.sources.sinks import copy_overwrite, export_files
 from marketlake.sources.tables import read_merged
 
 
@@ -26,9 +27,11 @@ def _utc(text: str) -> datetime:
 def _arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake", description="Jobs of the marketplace's data lake.")
     jobs = parser.add_subparsers(dest="job", required=True)
-    copy = jobs.add_parser("copy", help="copy a Parquet dataset, replacing what the output held")
-    copy.add_argument("--input", required=True)
-    copy.add_argument("--output", required=True)
+    for name, purpose in (("copy", "copy a Parquet dataset, replacing what the output held"),
+                          ("export", "write all matching Parquet files to a new folder as one plain dataset")):
+        job = jobs.add_parser(name, help=purpose)
+        job.add_argument("--input", required=True, help="a path or file pattern")
+        job.add_argument("--output", required=True)
     daily = jobs.add_parser("refresh", help="take one batch of raw extracts through bronze, silver and gold")
     daily.add_argument("--users", required=True, nargs="+", help="raw user extracts")
     daily.add_argument("--listings", required=True, nargs="+", help="raw listing extracts")
@@ -43,6 +46,8 @@ def main(arguments: list[str] | None = None) -> None:
     if args.job == "copy":
         rows, _ = copy_overwrite(spark, args.input, args.output)
         print(f"copied {rows} rows to {args.output}")
+    elif args.job == "export":
+        print(f"exported {export_files(spark, args.input, args.output)} rows to {args.output}")
     else:
         refresh(spark, read_merged(spark, args.users), read_merged(spark, args.listings), args.lake, args.run_ts).show(truncate=False)
 

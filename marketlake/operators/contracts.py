@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.functions.rules import to_utc
 from marketlake.functions.timeutil import parse_date, parse_utc_timestamp
 
 # Schemas the ingest job declares for the raw extracts (name, type, nullable).
@@ -115,17 +116,17 @@ def _null_problem(name: str, raw: Column) -> Column:
     return F.when(raw.isNull(), F.lit(f"{name}:null"))
 
 
-def enforce_users(raw: DataFrame) -> DataFrame:
+def enforce_users(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     """Force raw user rows into the canonical types.
 
-    registration_date becomes a date from 'yyyy-MM-dd' only; last_login an instant from UTC
-    'yyyy-MM-dd HH:mm:ss', optionally with the fraction of a second the extracts deliver.
+    registration_date becomes a date from 'yyyy-MM-dd' only; last_login an instant from the wall-clock time of ``zone`` in the
+    layout 'yyyy-MM-dd HH:mm:ss', optionally with the fraction of a second the extracts deliver.
     Text is not trimmed, so padded text fails to convert. A failed conversion in a required
     column reports only the ':cast' reason.
     """
     typed = {
         "registration_date": parse_date(F.col("registration_date")),
-        "last_login": parse_utc_timestamp(F.col("last_login"), LOGIN_FORMAT),
+        "last_login": to_utc(parse_utc_timestamp(F.col("last_login"), LOGIN_FORMAT), zone),
     }
     checks = []
     for name in raw.columns:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from marketlake.config import RUN_TS, SOURCE_SYSTEM
 from marketlake.functions.timeutil import ts_literal
 from marketlake.operators import contracts, quality
-from marketlake.sources.sinks import append, copy_overwrite as copy_dataset, write_counted
+from marketlake.sources.sinks import append, copy_overwrite as copy_dataset, export_files, write_counted
 from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_merged, read_table, table_path
 
@@ -104,6 +104,39 @@ def copy_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copy
 
 
+def describe_dataset(df: DataFrame, name: str) -> DataFrame:
+    """One row per column of a dataset: its place, type and the dataset's rows."""
+    columns = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+                                           F.lit(f.dataType.simpleString()).alias("data_type")) for i, f in enumerate(df.schema, 1)]))
+    return (quality.row_count(df).select(F.lit(name).alias("table_name"), columns.alias("column"), F.col("rows").alias("total_rows"))
+            .select("table_name", "column.*", "total_rows"))
+
+
+def copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export both raw extracts, each to a folder of its own, and describe what a plain Parquet reader finds there."""
+    described = []
+    for name in ("user_dumps", "listing_dumps"):
+        folder = new_folder(spark, f"exports/{name}")
+        export_files(spark, table_path(tables_dir, name), folder)
+        described.append(describe_dataset(spark.read.parquet(folder), name))
+    return described[0].unionByName(described[1])
+
+
+def key_quality(df: DataFrame, table: BronzeTable) -> DataFrame:
+    """One row: a table's rows, those without any missing value, and its keys that occur more than once."""
+    mask = quality.null_mask(df)
+    complete = mask.filter(~F.greatest(*[F.col(f"`{c}`") for c in mask.columns]))
+    repeated = quality.duplicate_summary(quality.duplicate_keys(df, table.keys))
+    return quality.row_count(df).select(F.lit(table.name).alias("table_name"), "rows", quality.row_count(complete).scalar().alias("complete_rows"),
+                                        repeated.scalar().alias("repeated_keys"))
+
+
+def extract_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many raw extract rows are complete, and how many keys repeat within an extract."""
+    return key_quality(read_table(spark, tables_dir, USERS.name), USERS).unionByName(
+        key_quality(read_table(spark, tables_dir, LISTINGS.name), LISTINGS))
+
+
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift of the user and listing extracts from their declared schemas."""
     users = read_merged(spark, [table_path(tables_dir, "user_dumps")])
@@ -239,3 +272,9 @@ FROM (
       lambda x: x IS NOT NULL) AS problems
   FROM listing_dumps)
 """
+
+EXTRACT_QUALITY_SQL = " UNION ALL ".join(f"""
+SELECT '{table.name}' AS table_name, (SELECT count(*) FROM {table.name}) AS rows,
+       (SELECT count(*) FROM {table.name} WHERE {" AND ".join(f"{c} IS NOT NULL" for c in columns)}) AS complete_rows,
+       (SELECT count(*) FROM (SELECT 1 FROM {table.name} GROUP BY {", ".join(table.keys)} HAVING count(*) > 1)) AS repeated_keys
+""" for table, columns in ((USERS, USER_COLUMNS), (LISTINGS, LISTING_COLUMNS)))

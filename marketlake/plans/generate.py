@@ -205,9 +205,9 @@ def generate_table(spark: SparkSession, n: int, recipe: Callable[[DataFrame], Da
     return write_counted(recipe(ids), path, "errorifexists")
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _generated(spark: SparkSession, n: int, recipe: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
     folder = new_folder(spark, f"generated/{name}")
-    write_counted(df, folder, "errorifexists")
+    generate_table(spark, n, recipe, folder)
     return spark.read.parquet(folder)
 
 
@@ -218,17 +218,17 @@ def _distinct_count(spark: SparkSession, tables_dir: str, table: str, col: str)
 def generate_users(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """As many synthetic users as the user extracts hold distinct users, written as Parquet."""
     n = _distinct_count(spark, tables_dir, "user_dumps", "user_id")
-    return _write(spark, generate_users_table(spark, n, seed), "users")
+    return _generated(spark, n, lambda ids: users_from_range(ids, seed), "users")
 
 
 def generate_listings(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """As many synthetic listings as the listing extracts hold, sold by as many generated users."""
     n_users = _distinct_count(spark, tables_dir, "user_dumps", "user_id")
     n = _distinct_count(spark, tables_dir, "listing_dumps", "listing_id")
-    return _write(spark, generate_listings_table(spark, n, n_users, seed), "listings")
+    return _generated(spark, n, lambda ids: listings_from_range(ids, n_users, seed), "listings")
 
 
 def generate_car_sales(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """As many synthetic car-sale contact records as the car_sales table holds."""
     n = int(read_table(spark, tables_dir, "car_sales").count())
-    return _write(spark, generate_car_sales_table(spark, n, seed), "car_sales")
+    return _generated(spark, n, lambda ids: car_sales_from_range(ids, seed), "car_sales")

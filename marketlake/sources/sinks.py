@@ -14,6 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.sources.tables import read_glob
+
 log = logging.getLogger(__name__)
 
 
@@ -75,15 +77,25 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 def copy_overwrite(spark: SparkSession, source: str, target: str) -> tuple[int, DataFrame]:
     """Copy a dataset to ``target``, replacing its current content; return the row count and the copy.
 
+    ``source`` is a path or a pattern; files are matched by column names.
     A target that overlaps the source is refused: the copy would read what it replaces.
     """
     if paths_overlap(source, target):
         raise ValueError(f"target {target!r} overlaps source {source!r}; refusing to copy")
-    rows, _ = replace_dataset(spark.read.parquet(source), target)
+    rows, _ = replace_dataset(read_glob(spark, source, {"mergeSchema": "true"}), target)
     log.info("copied %d rows from %s to %s", rows, source, target)
     return rows, read_current(spark, target)
 
 
+def export_files(spark: SparkSession, source: str, target: str) -> int:
+    """Write all files that ``source`` (a path or pattern) matches to a new folder as one plain Parquet dataset; return its rows.
+
+    Files may differ in their columns, which are matched by name; what a file lacks is NULL. Any Parquet reader can open the folder. If
+    it exists already, the export fails and changes nothing: deleting what it holds is left to its owner.
+    """
+    return write_counted(read_glob(spark, source, {"mergeSchema": "true"}), target, "errorifexists")
+
+
 def append(df: DataFrame, path: str) -> int:
     """Add a batch to a dataset, keeping earlier batches."""
     return write_counted(df, path, "append")

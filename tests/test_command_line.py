@@ -3,6 +3,7 @@
 import pytest
 
 from marketlake.__main__ import main
+from marketlake.plans.bronze import copy_job
 from marketlake.sources.sinks import read_current
 
 
@@ -29,3 +30,24 @@ def test_refresh_builds_the_dimensions_and_can_be_retried(spark, sf0001, tmp_pat
 def test_a_job_needs_its_folders():
     with pytest.raises(SystemExit):
         main(["copy", "--input", "somewhere"])
+
+
+def test_export_merges_matching_files_into_a_plain_dataset(spark, tmp_path, capsys):
+    spark.range(3).write.parquet(f"{tmp_path}/in/day=1.parquet")
+    spark.sql("SELECT 'x' AS name, 7L AS id").write.parquet(f"{tmp_path}/in/day=2.parquet")
+    job = ["export", "--input", f"{tmp_path}/in/*.parquet", "--output", f"{tmp_path}/out"]
+    main(job)
+    assert sorted((r["id"], r["name"]) for r in spark.read.parquet(f"{tmp_path}/out").collect() if r["name"]) == [(7, "x")]
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 4 and "exported 4 rows" in capsys.readouterr().out
+    with pytest.raises(Exception, match="(?i)exists"):
+        main(job)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 4
+
+
+def test_copy_job_describes_what_a_plain_reader_sees(spark, sf0001):
+    got = copy_job(spark, sf0001).collect()
+    expected = []
+    for name in ("user_dumps", "listing_dumps"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        expected += [(name, c, i, kind, table.count()) for i, (c, kind) in enumerate(table.dtypes, 1)]
+    assert sorted(map(tuple, got)) == sorted(expected)

@@ -204,3 +204,10 @@ def test_duplicate_flag_with_very_many_copies_of_one_row(spark):
     counts = quality.duplicate_flag(df, ["k"]).groupBy("k", "v", "duplicate_flag").count().collect()
     assert {tuple(r) for r in counts} == {(1, "b", True, 2_000_000), (1, "a", False, 1), (None, "m", False, 1),
                                           (None, "n", True, 1)}
+
+
+def test_logins_of_another_time_zone(spark):
+    raw = spark.createDataFrame([("2024-01-10 12:00:00",), ("2024-07-10 12:00:00.5",), ("noon",)], "last_login string")
+    typed = contracts.enforce_users(raw, "Europe/Brussels").select(F.date_format("last_login", "HH:mm"), "accepted")
+    assert [tuple(r) for r in typed.collect()] == [("11:00", True), ("10:00", True), (None, False)]
+    assert contracts.enforce_users(raw, "Asia/Tokyo").first()["last_login"].hour == 3
