@@ -17,9 +17,9 @@ each piece looks up its run.
 from __future__ import annotations
 
 import os
-import string
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -37,68 +37,86 @@ _SLICES = 256
 _REMEMBERED = 600_000
 
 
+#: What a byte belongs to within a word: a Latin letter, a digit, punctuation, or something that needs a closer look.
+_LETTER, _DIGIT, _OTHER, _UNSURE, _SPACE = range(5)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[[*range(65, 91), *range(97, 123), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5]] = _LETTER
+_KINDS[48:58], _KINDS[32] = _DIGIT, _SPACE
+_KINDS[[ord("'"), 0xC2, *range(0xC6, 256)]] = _UNSURE
+#: Among the two-byte Latin letters: the signs for times and divided by, and the capital I with a dot, whose small form has an accent.
+_NO_LETTERS = [(0xC3, 0x97), (0xC3, 0xB7), (0xC4, 0xB0)]
+#: Bytes that begin accents which join the letter before them.
+_ACCENTS = b"\xcc", b"\xcd"
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers, tokenised word by word.
 
-    Works for tokenizers that split at white space: the ids of a text are then those of its words.
+    Works for tokenizers that split at white space and wherever letters, single digits and punctuation meet, mark the tokens that end
+    such a part, and take A to Z for a to z. The ids of a text are then those of its words.
     Words come again and again, so most are looked up. Words that come up again while newer ones fill the
     memory are kept; the others are forgotten.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.for_normal_text = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.for_normal_text.normalizer = normalizers.Sequence([])
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.ids: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-        self.cores: dict[str, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.ids) > _REMEMBERED:
-            self.older, self.ids, self.cores = self.ids, {}, {}
-        known = words & self.older.keys()
-        self.ids.update((w, self.older[w]) for w in known)
-        # Letters and the punctuation after them are tokenised apart, and A to Z as a to z. A letter whose small
-        # form ends in an accent of its own is no such case: the accent joins the punctuation.
-        parts, whole = [], []
-        for word in words - known:
-            text = word.decode()
-            core = text.rstrip(string.punctuation)
-            if core.isalpha() and core.lower().isalpha():
-                parts.append((word, core.lower() if core.isascii() else core, text[len(core):]))
-            else:
-                whole.append(word)
-        self._learn_letters({core for _, core, _ in parts} - self.cores.keys())
-        tails = list({tail for _, _, tail in parts} - self.cores.keys())
-        self.cores.update(zip(tails, self._encoded(tails)))
-        self.ids.update((word, self.cores[core] + self.cores[tail]) for word, core, tail in parts)
-        self.ids.update(zip(whole, self._encoded([w.decode() for w in whole])))
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn_letters(self, new: set[str]) -> None:
-        """Words of letters only, many to a text: each ends with the next token that ends a word."""
-        words = list(new)
-        for i in range(0, len(words), 500):
-            part = words[i:i + 500]
-            ids = self._encoded([" ".join(part)])[0]
-            ends = (np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4
-            if len(ends) != len(part):
-                self.cores.update(zip(part, self._encoded(part)))
-                continue
-            self.cores.update((w, ids[a:b]) for w, a, b in zip(part, [0, *ends.tolist()], ends.tolist()))
+            self.older, self.ids = self.ids, {}
+        # Set operations with a dictionary's keys would run through the whole dictionary each time.
+        self.ids.update([(w, self.older[w]) for w in filter(self.older.__contains__, words)])
+        new = list(filterfalse(self.ids.__contains__, words))
+        for i in range(0, len(new), 500):
+            self.ids.update(zip(new[i:i + 500], self._encoded_together(new[i:i + 500])))
+
+    def _encoded(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _encoded_together(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, from one text of all words whose parts can be counted; each part has one token that ends it."""
+        data = np.frombuffer(b" ".join(words), np.uint8)
+        kind = _KINDS[data]
+        for first, second in _NO_LETTERS:
+            kind[:-1][(data[:-1] == first) & (data[1:] == second)] = _UNSURE
+        word = np.cumsum(kind == _SPACE)
+        if len(unsure := np.unique(word[kind == _UNSURE])):
+            found, sure = dict(zip(unsure.tolist(), self._encoded([words[i] for i in unsure]))), np.delete(np.arange(len(words)), unsure)
+            found |= zip(sure.tolist(), self._encoded_together([words[i] for i in sure]) if len(sure) else [])
+            return [found[i] for i in range(len(words))]
+        begins = (kind != _SPACE) & ((kind == _DIGIT) | (kind != np.concatenate([[_SPACE], kind[:-1]])))
+        parts = np.cumsum(np.bincount(word[begins], minlength=len(words)))
+        # Latin letters without accents of their own need no other normal form than small letters.
+        ids = self.for_normal_text.encode(b" ".join(words).decode().lower(), add_special_tokens=False).ids
+        ids = np.array(ids, "<u4").tobytes()
+        ends = (np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4
+        if len(ends) != parts[-1]:
+            return self._encoded(words)
+        last = ends[parts - 1].tolist()
+        return [ids[a:b] for a, b in zip([0, *last], last)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.encode().split() for text in texts]
-        words = set().union(*split)
-        if missing := words - self.ids.keys():
-            self._learn(missing if len(self.ids) <= _REMEMBERED else words)
-        ids = self.ids
-        return (b"".join([ids[w] for w in text]) for text in split)
+        split = []
+        for text in texts:
+            data = text.encode()
+            # An accent may join a small letter but not its capital, so texts with accents keep their capitals.
+            split.append((data if any(a in data for a in _ACCENTS) else data.lower()).split())
+        missing: set[bytes] = set()
+        for words in split:
+            missing.update(filterfalse(self.ids.__contains__, words))
+        if missing:
+            self._learn(missing if len(self.ids) <= _REMEMBERED else set().union(*split))
+        found = self.ids.__getitem__
+        return (b"".join(map(found, words)) for words in split)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
