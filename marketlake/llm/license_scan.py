@@ -16,7 +16,7 @@ from marketlake.llm.license_rules import BASE_PHRASES, LONGEST, Rule, rules
 from marketlake.sources.tables import read_table
 
 _NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_FOUND = "array<struct<start:int,end:int,label:string,priority:int,confidence:double,base:boolean>>"
+_FOUND = "array<array<struct<start:int,end:int,label:string,priority:int,confidence:double,base:boolean>>>"
 
 
 def _by_keyword(found: list[Rule]) -> Column:
@@ -25,13 +25,13 @@ def _by_keyword(found: list[Rule]) -> Column:
     groups: dict[str, list[Column]] = {}
     for keyword, pattern, label, priority, confidence, is_base in [*base, *((*r, False) for r in found)]:
         groups.setdefault(keyword, []).append(F.struct(
-            F.lit(f"^(?:{pattern})(?= |$)").alias("pattern"), F.lit(label).alias("label"), F.lit(priority).alias("priority"),
+            F.lit(f"^(?:{pattern})(?= |\\z)").alias("pattern"), F.lit(label).alias("label"), F.lit(priority).alias("priority"),
             F.lit(confidence).alias("confidence"), F.lit(is_base).alias("base")))
     return F.create_map(*[x for keyword, group in groups.items() for x in (F.lit(keyword), F.array(*group))])
 
 
 def _detections(words: Column, found: list[Rule]) -> Column:
-    """Every match of every rule, wherever it begins."""
+    """Every match of every rule: for each word at which any begins, in order, an array of those."""
     keywords = sorted({r.keyword for r in found} | {phrase.split()[0] for phrase in BASE_PHRASES})
     by_keyword = _by_keyword(found)
     starts = F.filter(F.transform(words, lambda word, i: F.when(word.isin(keywords), i)), lambda i: i.isNotNull())
@@ -44,15 +44,27 @@ def _detections(words: Column, found: list[Rule]) -> Column:
             i.alias("start"), (i + F.size(F.split(t["match"], " "))).alias("end"), t["rule"]["label"].alias("label"),
             t["rule"]["priority"].alias("priority"), t["rule"]["confidence"].alias("confidence"), t["rule"]["base"].alias("base")))
 
-    return F.flatten(F.transform(starts, at))
+    return F.filter(F.transform(starts, at), lambda found: F.size(found) > 0)
 
 
 def _not_contained(found: Column) -> Column:
-    def hidden(d: Column) -> Column:
-        return F.exists(found, lambda o: (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & (
-            (o["priority"] > d["priority"]) | (o["priority"] == d["priority"]) & (o["end"] - o["start"] > d["end"] - d["start"])))
+    """The matches that no better one contains.
 
-    return F.filter(found, lambda d: d["base"] | ~hidden(d))
+    No match is longer than LONGEST words, so one that contains another begins at one of as many words before it at most. Each match is
+    compared with those only, and the work grows with the number of matches.
+    """
+
+    def left(group: Column, i: Column) -> Column:
+        first = F.greatest(i - LONGEST, F.lit(0))
+        near = F.flatten(F.slice(found, first + 1, i - first + 1))
+
+        def hidden(d: Column) -> Column:
+            return F.exists(near, lambda o: (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & (
+                (o["priority"] > d["priority"]) | (o["priority"] == d["priority"]) & (o["end"] - o["start"] > d["end"] - d["start"])))
+
+        return F.filter(group, lambda d: d["base"] | ~hidden(d))
+
+    return F.flatten(F.transform(found, left))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

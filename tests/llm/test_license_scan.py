@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -73,3 +75,39 @@ def test_the_shortest_match_of_every_rule_is_found(spark):
 def test_plan_has_no_python_and_no_shuffle(spark, sf0001):
     plan = document_licenses(spark, sf0001)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def by_definition(text: str) -> list[tuple]:
+    """Every match of every rule that no better one contains, by comparing all with all."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+    tried = [(phrase.split()[0], phrase, label, 0, True) for phrase, label in BASE_PHRASES.items()]
+    tried += [(r.keyword, r.pattern, r.label, r.priority, False) for r in rules()]
+    found = []
+    for i, word in enumerate(words):
+        ahead = " ".join(words[i:i + LONGEST])
+        for keyword, pattern, label, priority, base in tried:
+            if keyword == word and (match := re.match(f"(?:{pattern})(?= |\\Z)", ahead)):
+                found.append((i, i + match[0].count(" ") + 1, label, priority, base))
+    better = lambda o, d: o[0] <= d[0] and o[1] >= d[1] and (o[3] > d[3] or o[3] == d[3] and o[1] - o[0] > d[1] - d[0])
+    return sorted(d for d in found if d[4] or not any(better(o, d) for o in found))
+
+
+def test_contained_matches_go_as_when_all_are_compared(spark):
+    draw = random.Random(8)
+    pieces = [text for r in rules()[::7] for text in shortest_matches(r.pattern)] + list(BASE_PHRASES) + ["version 2", "the", "or later", "licensed under the"]
+    texts = [" ".join(draw.choice(pieces) for _ in range(draw.randint(1, 12))) for _ in range(150)] + ["see the mit license\x85", "mit license\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scan_licenses(docs).collect():
+        got = sorted((d["start"], d["end"], d["label"], d["priority"], d["base"]) for d in r["detections"])
+        assert got == by_definition(texts[r["doc_id"]]), texts[r["doc_id"]]
+
+
+def test_a_list_of_very_many_licences_takes_linear_time(spark):
+    def seconds(lines: int) -> float:
+        docs = spark.createDataFrame([(1, "name, MIT License, Apache License 2.0\n" * lines)], "doc_id long, text string")
+        begin = time.perf_counter()
+        assert scan_licenses(docs).select(F.size("detections")).first()[0] >= 2 * lines
+        return time.perf_counter() - begin
+
+    seconds(100)
+    assert seconds(24_000) < 3 * 4 * max(seconds(6_000), 0.5)
