@@ -31,8 +31,8 @@ SAMPLE_PAGES = 4
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(?P<embedded>iframe|svg|object)\b[^>]*(?<!/)>.*?</(?P=embedded)\s*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>|<[!?/][^>]*>", re.S | re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output q ruby rb rp rt s samp small span "
               "strike strong sub sup time tt u var wbr br "
@@ -48,6 +48,10 @@ _NO_ARTICLE_NAMES = re.compile(
     r"disqus|repl(?:y|ies)|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|"
     r"related|recommended|pagination|pager|search|widget|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
 _HEADER_NAMES = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
+#: The id of such an element is a place to link to and says nothing about what it is for.
+_TEXTS = set("h1 h2 h3 h4 h5 h6 p pre blockquote li dt dd figure figcaption".split())
+#: A form that holds one of these is wrapped around the whole page.
+_PAGE_PARTS = set("article main header nav footer h1".split())
 _CONTAINERS = set("html body div section article main table tbody tr td center".split())
 
 
@@ -78,7 +82,8 @@ def parse(page: str) -> Node:
                 if opened[i].tag in _SCOPES and tag in _INLINE | {"p", "li"}:
                     break
             continue
-        names = " ".join(x.strip("\"'") for x in _NAMES.findall(found["attributes"])) if found["attributes"] else ""
+        given = [(kind.lower(), x.strip("\"'")) for kind, x in _NAMES.findall(found["attributes"])] if found["attributes"] else []
+        names = " ".join(x for _, x in given)
         if tag not in _INLINE:
             for i in range(len(opened) - 1, 0, -1):
                 if opened[i].tag == "p" or tag in _ENDED_BY.get(opened[i].tag, ()):
@@ -88,11 +93,17 @@ def parse(page: str) -> Node:
                     break
         inside = any(n.tag in ("article", "main") for n in opened)
         named = names if tag not in ("html", "body", "article", "main") else ""
+        if tag in _TEXTS:
+            named = " ".join(x for kind, x in given if kind != "id")
         # An article's own header holds its title.
         header = not inside and (tag == "header" or _HEADER_NAMES.search(named))
         skip = bool(tag in _NO_ARTICLE or header or _NO_ARTICLE_NAMES.search(named))
         node = Node(f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag, tag, skip)
         opened[-1].children.append(node)
+        if tag in _PAGE_PARTS:
+            for form in opened:
+                if form.tag == "form":
+                    form.skip = False
         if tag not in _VOID and not found["attributes"].endswith("/"):
             opened.append(node)
     if at < len(page):
@@ -159,6 +170,16 @@ def skeleton(node: Node, depth: int = 0) -> list:
 def matched(a: list, b: list) -> tuple[int, list]:
     """Simple tree matching: (matching nodes, pairs of matching children) of two nodes with the same label."""
     x, y = a[1], b[1]
+    # Children of the same make at both beginnings or ends are best matched with each other, so long lists need no table.
+    begin, most = 0, min(len(x), len(y))
+    while begin < most and _same_make(x[begin], y[begin]):
+        begin += 1
+    end = 0
+    while end < most - begin and _same_make(x[-1 - end], y[-1 - end]):
+        end += 1
+    ends = [*zip(x[:begin], y[:begin]), *zip(x[len(x) - end:], y[len(y) - end:])]
+    alike = [(p, q, *matched(p, q)) for p, q in ends]
+    x, y = x[begin:len(x) - end], y[begin:len(y) - end]
     table = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
     inner = {}
     for i, p in enumerate(x):
@@ -177,7 +198,11 @@ def matched(a: list, b: list) -> tuple[int, list]:
         else:
             i, j = i - 1, j - 1
             pairs.append((x[i], y[j], inner[i, j][1]))
-    return table[-1][-1] + 1, pairs
+    return table[-1][-1] + 1 + sum(n for _, _, n, _ in alike), pairs + [(p, q, inner) for p, q, _, inner in alike]
+
+
+def _same_make(a: list, b: list) -> bool:
+    return a[0] == b[0] and len(a[1]) == len(b[1]) and all(map(_same_make, a[1], b[1]))
 
 
 def _total(node: list) -> int:

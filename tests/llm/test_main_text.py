@@ -81,3 +81,29 @@ def test_a_page_that_many_copy_keeps_its_text(spark):
     page = "<html><body><nav>menu</nav><article><h1>T</h1><p>The same text</article></body></html>"
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i in range(50)], "page_id long, url string, html string")
     assert {r["text"] for r in main_texts(pages).collect()} == {"T\n\nThe same text"}
+
+
+def own_text(page: str) -> str:
+    return extract(page, induce([skeleton(parse(page))]))
+
+
+def test_headings_may_have_any_id():
+    page = "<article><h1>T</h1><h2 id='side-effects'>Side effects</h2><p id=search>How to search<h3 id=related-work>Related</h3><div id=related>More</div></article>"
+    assert own_text(page) == "T\n\nSide effects\n\nHow to search\n\nRelated"
+
+
+def test_a_form_around_the_page_is_no_form():
+    page = "<body><form id=page><nav>Home</nav><div><h1>T</h1><p>Text</p><select><option>x</select></div><form>Mail <input></form></form></body>"
+    assert own_text(page) == "T\n\nText"
+    assert own_text("<div><p>Text</p><form><p>Write to us <input></form></div>") == "Text"
+
+
+def test_quotes_count_after_an_equals_sign_only():
+    assert own_text("<p title=it's>One<p title='a > b' class=\"x\">Two<p data-x = \"q>\">It's <a href=x?a=b>three</a>") == "One\n\nTwo\n\nIt's three"
+
+
+def test_long_tables_are_matched_in_linear_time():
+    def table(rows: int, n: int) -> list:
+        return skeleton(parse("<table>" + "".join(f"<tr><td>{i * n}</td><th>x</th></tr>" for i in range(rows)) + "<tr><td colspan=2 class=end>sum</td></tr></table>"))
+
+    assert matched(table(4000, 2), table(3900, 3))[0] == 2 + 3 * 3900 + 2
