@@ -1,16 +1,19 @@
-"""Facts of the gold layer: sales, tied to the dimensions as they were at the time."""
+"""Facts of the gold layer: sales, tied to the dimensions as they were at the time, and each listing's months on offer."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.config import AS_OF
 from marketlake.functions import rules
-from marketlake.functions.timeutil import midnight_utc
+from marketlake.functions.timeutil import midnight_utc, month_start, utc_date, utc_month
 from marketlake.operators.asof import as_of_join
-from marketlake.operators.dedup import transactions_dedup
+from marketlake.operators.dedup import engagements_dedup, one_per_id, transactions_dedup
 from marketlake.plans.silver import SILVER_LISTINGS_SQL, SILVER_USERS_SQL, listings_current, users_history
-from marketlake.sources.sinks import write_counted
+from marketlake.sources.sinks import write_counted, write_partitioned
 from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_table
 
@@ -59,6 +62,48 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def months_on_offer(listings: DataFrame, transactions: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """(listing_id, month, days_on_offer, sold): every month in which a listing was on offer, from its date to its first sale.
+
+    Unsold listings are on offer until the day before ``as_of`` if active, else until the extract that last shows them.
+    """
+    first_sale = transactions.groupBy("listing_id").agg(F.min("transaction_date").alias("first_sale"))
+    unsold_end = F.when(F.col("listing_status") == "active", F.date_sub(F.lit(as_of), 1)).otherwise(utc_date("extracted_at"))
+    last_day = F.greatest("listing_date", F.coalesce("first_sale", unsold_end))
+    month = F.explode(F.sequence(month_start("listing_date"), month_start("last_day"), F.expr("INTERVAL 1 MONTH")))
+    days = F.datediff(F.least("last_day", F.last_day("month")), F.greatest("listing_date", "month")) + 1
+    return (listings.join(first_sale, "listing_id", "left").withColumn("last_day", last_day).withColumn("month", month)
+            .select("listing_id", "month", days.alias("days_on_offer"),
+                    (F.col("first_sale").isNotNull() & (month_start("last_day") == F.col("month"))).alias("sold")))
+
+
+def listing_month_facts(offered: DataFrame, prices: DataFrame, engagements: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each month on offer with the price when it ended, and what happened in it; what is missing counts as 0.
+
+    Engagements and promotions are reduced to one row for each listing and month before they meet the listings.
+    """
+    priced = as_of_join(offered.withColumn("month_end", midnight_utc(F.add_months("month", 1))), prices.filter("price IS NOT NULL"),
+                        ["listing_id"], "month_end", "changed_at", ["price"])
+    visits = engagements.groupBy("listing_id", utc_month("event_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("engagements"), F.count_if(F.col("action_type") == "contact").alias("contacts"))
+    paid = (usage.filter("payment_id IS NOT NULL").groupBy("listing_id", month_start("used_on").alias("month"))
+            .agg(F.count(F.lit(1)).alias("paid_promotions")))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("engagements", "contacts", "paid_promotions")]
+    return (priced.join(visits, ["listing_id", "month"], "left").join(paid, ["listing_id", "month"], "left")
+            .select("listing_id", "month", "days_on_offer", F.col("price").cast("decimal(12,2)").alias("price"), *counts, "sold"))
+
+
+def fact_listing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and write the inventory fact table, partitioned by month."""
+    offered = months_on_offer(listings_current(read_table(spark, tables_dir, "listing_dumps")), read_table(spark, tables_dir, "transactions"))
+    engagements = engagements_dedup(read_table(spark, tables_dir, "listing_engagements"), ["listing_id", "action_type", "event_ts"])
+    usage = one_per_id(read_table(spark, tables_dir, "feature_usage").select("usage_id", "listing_id", "used_on", "payment_id"), "usage_id")
+    facts = listing_month_facts(offered, read_table(spark, tables_dir, "pricing_history"), engagements, usage)
+    folder = new_folder(spark, "gold/fact_listing_month")
+    write_partitioned(facts, folder, ["month"])
+    return spark.read.parquet(folder).withColumn("month", F.col("month").cast("date")).select(*facts.columns)
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 FACT_SALES_SQL = f"""
@@ -85,3 +130,30 @@ LEFT JOIN asked a ON a.transaction_id = t.transaction_id
 LEFT JOIN party b ON b.transaction_id = t.transaction_id AND b.user_id = t.buyer_id
 LEFT JOIN party s ON s.transaction_id = t.transaction_id AND s.user_id = t.seller_user
 """
+
+FACT_LISTING_MONTH_SQL = f"""
+WITH l AS (
+  SELECT l.*, s.first_sale, greatest(listing_date, coalesce(first_sale, CASE WHEN listing_status = 'active' THEN DATE '2024-06-30'
+                                     ELSE CAST(timezone('UTC', extracted_at) AS DATE) END)) AS last_day
+  FROM ({SILVER_LISTINGS_SQL}) l
+  LEFT JOIN (SELECT listing_id, min(transaction_date) AS first_sale FROM transactions GROUP BY 1) s USING (listing_id)
+), m AS (
+  SELECT *, CAST(unnest(generate_series(date_trunc('month', listing_date), date_trunc('month', last_day), INTERVAL 1 MONTH)) AS DATE) AS month FROM l
+), e AS (
+  SELECT listing_id, CAST(date_trunc('month', timezone('UTC', event_ts)) AS DATE) AS month, count(*) AS engagements, count_if(action_type = 'contact') AS contacts
+  FROM (SELECT *, row_number() OVER (PARTITION BY engagement_id ORDER BY ingested_at) AS rn FROM listing_engagements) WHERE rn = 1 GROUP BY 1, 2
+), p AS (
+  SELECT listing_id, CAST(date_trunc('month', used_on) AS DATE) AS month, count(DISTINCT usage_id) AS paid FROM feature_usage
+  WHERE payment_id IS NOT NULL GROUP BY 1, 2
+), h AS (
+  SELECT m.listing_id, m.month, arg_max(h.price, h.changed_at) AS price
+  FROM m JOIN pricing_history h ON h.listing_id = m.listing_id AND h.price IS NOT NULL
+   AND h.changed_at < CAST(CAST(m.month + INTERVAL 1 MONTH AS DATE) AS TIMESTAMPTZ)
+  GROUP BY 1, 2
+)
+SELECT m.listing_id, m.month, CAST(least(last_day, last_day(m.month)) - greatest(listing_date, m.month) + 1 AS INTEGER) AS days_on_offer, h.price,
+       coalesce(engagements, 0) AS engagements, coalesce(contacts, 0) AS contacts, coalesce(paid, 0) AS paid_promotions,
+       first_sale IS NOT NULL AND date_trunc('month', last_day) = m.month AS sold
+FROM m LEFT JOIN e ON e.listing_id = m.listing_id AND e.month = m.month LEFT JOIN p ON p.listing_id = m.listing_id AND p.month = m.month
+LEFT JOIN h ON h.listing_id = m.listing_id AND h.month = m.month
+"""

@@ -3,8 +3,9 @@
 Training rows are sales (one per transaction, with a price) joined to the sold listing's
 make, model, year, mileage and condition. The model is a regularised linear regression on
 the log of the sale price, with one-hot make, make-model and condition, vehicle age,
-log mileage and a used flag, fitted with Spark ML: with up to a few thousand features the
-solver forms the normal equations in one distributed aggregation over the training rows.
+log mileage and a used flag, fitted with Spark ML. With up to 4096 features Spark forms the
+normal equations in one distributed aggregation over the training rows; with more it takes up to
+100 passes of gradient steps.
 Estimates are made for every active listing.
 """
 
@@ -56,7 +57,7 @@ def fit_price_model(train: DataFrame, reg_param: float = 0.05) -> PipelineModel:
                                 outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                                   elasticNetParam=0.0, maxIter=100, solver="l-bfgs"))
+                                   elasticNetParam=0.0, maxIter=100, solver="auto"))
     return Pipeline(stages=stages).fit(train)
 
 

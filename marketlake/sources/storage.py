@@ -21,12 +21,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write to the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A folder that no earlier run has used."""
     return f"{shared_root(spark)}/marketlake/{purpose}/{uuid.uuid4().hex}"
