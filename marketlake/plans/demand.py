@@ -33,7 +33,9 @@ def searches_by_make(searches: DataFrame, phrases: DataFrame) -> DataFrame:
                .groupBy("query", "location", "user_id").agg(F.count(F.lit(1)).alias("searches")))
     runs = counted.select("*", F.explode(word_runs("query", lengths)).alias("phrase"))
     named = runs.join(phrases, "phrase").groupBy("query", "location", "user_id", "make").agg(F.first("searches").alias("searches"))
-    return named.groupBy("make", "location").agg(F.sum("searches").alias("searches"), F.count_distinct("user_id").alias("searchers"))
+    # One row for each user first: then a make that most users look for is added up within the tasks.
+    by_user = named.groupBy("make", "location", "user_id").agg(F.sum("searches").alias("searches"))
+    return by_user.groupBy("make", "location").agg(F.sum("searches").alias("searches"), F.count("user_id").alias("searchers"))
 
 
 def demand_and_supply(demand: DataFrame, listings: DataFrame) -> DataFrame:
