@@ -191,8 +191,13 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, sample_rows: int = 4000) -> DataFrame:
-    """The documents whose language is one of those labelled in ``docs``; ``lang`` counts as declared, ``source`` as host."""
+    """The documents whose language is one of those labelled in ``docs``; ``lang`` counts as declared, ``source`` as host.
+
+    Without any label there is nothing to judge by, and all documents stay.
+    """
     rows = docs.select(F.struct("*").alias("whole"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"),
                        F.lit("").alias("domain"), F.lit("").alias("suffix"))
     model = fit_language_model(docs, sample_rows)
+    if set(model.languages) <= {UNKNOWN}:
+        return docs
     return identify_languages(spark, rows, model).filter(F.col("language") != UNKNOWN).select("whole.*")
