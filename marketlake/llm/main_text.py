@@ -1,11 +1,12 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are mostly made from one template. The document trees of a few pages of each host are
-aligned by simple tree matching: nodes match if their labels and, in order, most of their children do. What is
-the same in matched nodes belongs to the template; where the text varies is a slot. The host's wrapper is the
-path to the smallest part of the page that holds all varying text, or to its articles, and the constant elements within it. A page's
-main text is what stands at that path, without the constant elements and without elements that say
-themselves that they are no article (menus, forms, adverts, comments and so on).
+Pages of one host are mostly made from one template or a few. The document trees of a few pages of each host are
+aligned by simple tree matching: nodes match if their labels and, in order, most of their children do. Where the
+text of matched nodes varies is a slot. The host's wrapper is the path to the smallest part of the page that holds
+all varying text, or to its articles, and the host's constant elements, which are counted over all of its pages,
+whatever their layout. A page's main text is what stands at that path, without the constant elements and without
+elements that say themselves that they are no article (menus, forms, adverts, comments and so on). A page that has
+most of its own text elsewhere is of another make, and its path follows from its own text.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_table
 
 #: Pages of each host whose trees are aligned.
 SAMPLE_PAGES = 4
+#: An element is constant if so many different pages have it, and this share of all that have an element at its place.
+CONSTANT_PAGES, CONSTANT_SHARE = 3, 0.8
 
 #: Drawings and embedded pages are left out only up to their own end tag: without one, the page goes on after the tag.
 _MARKUP = re.compile(
@@ -215,7 +219,7 @@ def _varying(a: list, b: list, pairs: list, path: tuple, slots: dict, constant:
     if a[2] != b[2]:
         found = a[3] + b[3]
     elif a[3] and not a[1] and not b[1]:
-        constant[path, a[2]] += 1
+        constant[place(path), a[2]] += 1
     in_pairs = {id(n) for p in pairs for n in p[:2]}
     found += sum(_total(n) for side in (a, b) for n in side[1] if id(n) not in in_pairs)
     for p, q, inner in pairs:
@@ -227,7 +231,7 @@ def _varying(a: list, b: list, pairs: list, path: tuple, slots: dict, constant:
 def _main_path(slots: dict, share: float) -> tuple:
     """Down to an article, or as far as one container holds at least this share of its parent's varying text."""
     path: tuple = ()
-    while not (path and path[-1].split(".")[0] == "article"):
+    while not (path and _is_article(path[-1])):
         below = {p: n for p, n in slots.items() if len(p) == len(path) + 1 and p[:-1] == path and p[-1].split(".")[0] in _CONTAINERS}
         best = max(below, key=lambda p: (below[p], p), default=None)
         if best is None or below[best] < share * slots[path]:
@@ -236,28 +240,63 @@ def _main_path(slots: dict, share: float) -> tuple:
     return path
 
 
-def induce(pages: list[list]) -> dict:
-    """The wrapper of a host: ``path`` to its main slot and the ``constant`` elements (label, hash of the text) in it.
+def place(path: tuple, frame: str = "") -> int:
+    """A number for the labels down to an element, among all pages or those with one frame."""
+    return zlib.crc32("\n".join((frame, *path)).encode())
 
-    Equal pages and single pages tell nothing apart, so all of their text counts as varying. An element is constant if
-    three different pages or more all have it. An ``article`` says itself what belongs to it and has none.
+
+def elements(tree: list) -> set[tuple[int, int]]:
+    """(place, hash of the text) of a page's elements with nothing but text, and (place, -1) for each place.
+
+    Every element has a place among all pages of its host and one among those with the same containers at the top, so
+    that a layout of few pages is seen beside a common one. An ``article`` says itself what belongs to it, so nothing within one counts.
+    """
+    found: set[tuple[int, int]] = set()
+    frame = _frame(tree)
+    todo = [((), tree)]
+    while todo:
+        path, node = todo.pop()
+        if node[3] and not node[1]:
+            for at in (place(path), place(path, frame)):
+                found |= {(at, node[2]), (at, -1)}
+        todo += [((*path, child[0]), child) for child in node[1] if not _is_article(child[0])]
+    return found
+
+
+def _is_article(label: str) -> bool:
+    return label.split(".")[0] == "article"
+
+
+def _frame(tree: list) -> str:
+    """The labels of the containers at the top of a page."""
+    while len(tree[1]) == 1 and tree[1][0][0].split(".")[0] in ("html", "body"):
+        tree = tree[1][0]
+    return " ".join(sorted({child[0] for child in tree[1] if child[0].split(".")[0] in _CONTAINERS})) or "-"
+
+
+def induce(pages: list[list], constant: list[list[int]] | None = None) -> dict:
+    """The wrapper of a host: ``path`` to its main slot and its ``constant`` elements (place, hash of the text).
+
+    Equal pages and single pages tell nothing apart, so all of their text counts as varying. Unless the constant elements
+    are given, they are those that all pages have, if there are three different ones or more.
     """
     slots: dict[tuple, int] = {}
-    constant: Counter = Counter()
+    same: Counter = Counter()
     pages = [page for i, page in enumerate(pages) if page not in pages[:i]]
     for i, a in enumerate(pages):
         for b in pages[i + 1:]:
-            _varying(a, b, matched(a, b)[1], (), slots, constant)
+            _varying(a, b, matched(a, b)[1], (), slots, same)
     if not slots:
-        empty = ["", [], -1, 0]
         for a in pages:
-            _varying(a, empty, [], (), slots, constant)
+            slots[()] = slots.get((), 0) + _total(a)
             _sizes(a, (), slots)
     path = _main_path(slots, 0.6)
-    if not (path and path[-1].split(".")[0] == "article"):
+    if not (path and _is_article(path[-1])):
         path = _main_path(slots, 1)
-    always = len(pages) * (len(pages) - 1) // 2 if len(pages) > 2 and not (path and path[-1].split(".")[0] == "article") else None
-    return {"path": path, "constant": sorted({(p[-1], h) for (p, h), n in constant.items() if n == always and len(p) > len(path) and p[:len(path)] == path})}
+    if constant is None:
+        pairs = len(pages) * (len(pages) - 1) // 2
+        constant = sorted([*element] for element, n in same.items() if n == pairs and len(pages) >= CONSTANT_PAGES)
+    return {"path": path, "constant": constant}
 
 
 def _sizes(node: list, path: tuple, slots: dict) -> None:
@@ -267,55 +306,66 @@ def _sizes(node: list, path: tuple, slots: dict) -> None:
         _sizes(child, below, slots)
 
 
-def _skip_constant(node: Node, constant: set) -> None:
-    """Skip the elements below a node that belong to the template; like neighbours count as one, as in ``skeleton``."""
-    todo = [node]
+def _skip_constant(tree: Node, constant: set[tuple[int, int]], frame: str) -> None:
+    """Skip the elements of a page that belong to the template; like neighbours count as one, as in ``skeleton``."""
+    todo: list[tuple[tuple, Node]] = [((), tree)]
     while todo:
+        path, node = todo.pop()
         alike: list[list[Node]] = []
-        for child in todo.pop().children:
+        for child in node.children:
             if isinstance(child, Node) and child.tag not in _INLINE and not child.skip:
                 if any(isinstance(c, Node) and c.tag not in _INLINE and not c.skip for c in child.children):
-                    todo.append(child)
+                    if child.tag != "article":
+                        todo.append(((*path, child.label), child))
                     alike.append([])
                 elif alike and alike[-1] and alike[-1][0].label == child.label:
                     alike[-1].append(child)
                 else:
                     alike.append([child])
         for group in filter(None, alike):
+            if group[0].tag == "article":
+                continue
             text = skeleton(group[0])[2]
             for child in group[1:]:
                 text = zlib.crc32(b"%d" % skeleton(child)[2], text)
-            if (group[0].label, text) in constant:
+            below = (*path, group[0].label)
+            if (place(below), text) in constant or (place(below, frame), text) in constant:
                 for child in group:
                     child.skip = True
 
 
+def _at(tree: Node, path: tuple) -> list[str]:
+    """The blocks of the elements at a path."""
+    found = [tree]
+    for label in path:
+        found = [c for n in found for c in n.children if isinstance(c, Node) and c.label == label and not c.skip]
+    return [text for n in found for text in blocks(n)]
+
+
 def extract(page: str, wrapper: dict) -> str:
     """The main text of a page under its host's wrapper."""
-    tree = parse(page)
-    found = [tree]
-    for label in wrapper["path"]:
-        below = [c for n in found for c in n.children if isinstance(c, Node) and c.label == label and not c.skip]
-        if not below:
-            # A page of another make: it is its own template.
-            own = induce([skeleton(tree)])
-            return "\n\n".join(blocks(tree)) if own["path"] == wrapper["path"] else extract(page, own)
-        found = below
-    if constant := {(label, text) for label, text in wrapper["constant"]}:
-        for node in found:
-            _skip_constant(node, constant)
-    return "\n\n".join(text for n in found for text in blocks(n))
+    tree, path = parse(page), wrapper["path"]
+    if wrapper["constant"]:
+        _skip_constant(tree, {(at, text) for at, text in wrapper["constant"]}, _frame(skeleton(tree)))
+    texts = _at(tree, path)
+    if not texts or wrapper["constant"] and not _is_article(path[-1] if path else "") and sum(map(len, texts)) < 0.6 * sum(map(len, blocks(tree))):
+        texts = _at(tree, induce([skeleton(tree)])["path"])
+    return "\n\n".join(texts)
 
 
 def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.int64())]))
     for batch in batches:
-        trees = [json.dumps(skeleton(parse(page or "")), separators=(",", ":")) for page in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("draw"), pa.array(trees, pa.string())], names=["host", "draw", "tree"])
+        trees = [skeleton(parse(page or "")) for page in batch.column("html").to_pylist()]
+        found = [[{"place": at, "text": text} for at, text in elements(tree)] for tree in trees]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("draw"), pa.array([json.dumps(t, separators=(",", ":")) for t in trees], pa.string()),
+                                          pa.array(found, kind)], names=["host", "draw", "tree", "elements"])
 
 
 def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [json.dumps(induce([json.loads(tree) for tree in trees if tree])) for trees in batch.column("trees").to_pylist()]
+        found = [json.dumps(induce([json.loads(tree) for tree in trees if tree], [[e["place"], e["text"]] for e in constant or []]))
+                 for trees, constant in zip(batch.column("trees").to_pylist(), batch.column("constant").to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.string())], names=["of_host", "wrapper"])
 
 
@@ -327,22 +377,43 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("whole"), pa.array(texts, pa.string())], names=["whole", "text"])
 
 
+def constant_elements(parsed: DataFrame) -> DataFrame:
+    """(host, constant): each host's elements that most different pages with something at that place have.
+
+    Copies of a page count once. Elements are counted by page and then by text, so a host of any size is spread over all tasks,
+    and what is gathered for a host is no more than its layouts hold.
+    """
+    counted = (parsed.select("host", "draw", F.inline("elements")).distinct()
+               .groupBy("host", "place", "text").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= CONSTANT_PAGES))
+    places = counted.filter("text = -1").select("host", "place", F.col("pages").alias("all_pages"))
+    return (counted.filter("text <> -1").join(places, ["host", "place"]).filter(F.col("pages") >= CONSTANT_SHARE * F.col("all_pages"))
+            .groupBy("host").agg(F.collect_list(F.struct("place", "text")).alias("constant")))
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """(whole, text): every page as a struct of its columns other than ``html``, with its main text.
 
     Blocks are joined by an empty line; character references are decoded. A page without an article, a NULL or an
-    empty one has an empty text. Pages without a host (NULL or odd addresses) count as one host. The wrapper is
-    learned from up to four pages of a host and applied to all of them; a page that doesn't fit it is taken by itself.
+    empty one has an empty text. Pages without a host (NULL or odd addresses) count as one host. Constant elements are
+    counted over all pages of a host; the path to the main text is learned from up to four of them, and a page that
+    doesn't fit it is taken by itself.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1)), F.lit(""))
     whole = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != "html"])
     keyed = pages.select(whole.alias("whole"), host.alias("host"), "html")
-    trees = keyed.select("host", F.xxhash64("html").alias("draw"), "html").mapInArrow(_skeletons, "host string, draw long, tree string")
+    # Trees hold no texts. They are read twice, so they are stored.
+    folder = new_folder(pages.sparkSession, "work/page-trees")
+    (keyed.select("host", F.xxhash64("html").alias("draw"), "html")
+     .mapInArrow(_skeletons, "host string, draw long, tree string, elements array<struct<place: long, text: long>>").write.parquet(f"{folder}/trees"))
+    trees = pages.sparkSession.read.parquet(f"{folder}/trees")
     # The page with the smallest hash of each of several parts: chosen within the tasks, whatever the host's size.
     part = F.pmod("draw", F.lit(SAMPLE_PAGES))
     chosen = trees.groupBy("host").agg(*[F.min(F.when(part == i, F.struct("draw", "tree"))).alias(f"page_{i}") for i in range(SAMPLE_PAGES)])
-    wrappers = (chosen.select("host", F.array(*[F.col(f"page_{i}.tree") for i in range(SAMPLE_PAGES)]).alias("trees"))
-                .mapInArrow(_wrappers, "of_host string, wrapper string"))
+    (chosen.join(constant_elements(trees), "host", "left")
+     .select("host", F.array(*[F.col(f"page_{i}.tree") for i in range(SAMPLE_PAGES)]).alias("trees"), "constant")
+     .mapInArrow(_wrappers, "of_host string, wrapper string").write.parquet(f"{folder}/wrappers"))
+    # Stored, the wrappers have a known size: few are sent to all tasks, and pages are only dealt by host where there are many.
+    wrappers = pages.sparkSession.read.parquet(f"{folder}/wrappers")
     return (keyed.join(wrappers, F.col("host") == F.col("of_host")).select("whole", "html", "wrapper")
             .mapInArrow(_extracted, StructType([keyed.schema["whole"], StructField("text", StringType())])))
 

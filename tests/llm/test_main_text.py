@@ -107,3 +107,17 @@ def test_long_tables_are_matched_in_linear_time():
         return skeleton(parse("<table>" + "".join(f"<tr><td>{i * n}</td><th>x</th></tr>" for i in range(rows)) + "<tr><td colspan=2 class=end>sum</td></tr></table>"))
 
     assert matched(table(4000, 2), table(3900, 3))[0] == 2 + 3 * 3900 + 2
+
+
+def test_fixed_texts_of_a_rare_layout_are_found_among_all_pages(spark):
+    def common(i: int) -> str:
+        return f"<body><div class=a><p>Menu of all pages</div><div class=b><h2>Title {i}</h2><p>Common text {i}, {i * i}</div><div class=c>All rights</div>"
+
+    def rare(i: int) -> str:
+        return (f"<body><div class=b><p>Our winter offers</div><table><tr><td><h2>Story {i}</h2><p>Rare text {i}, which is longer than the rest</table>"
+                "<div class=z>Made with love</div>")
+
+    rows = [(i, f"http://a.example/{i}", rare(i) if i % 20 == 0 else common(i)) for i in range(1, 101)]
+    got = {r["whole"]["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\n\nRare text {i}, which is longer than the rest" if i % 20 == 0 else f"Title {i}\n\nCommon text {i}, {i * i}" for i in got}
+    assert len(got) == 100
