@@ -4,14 +4,14 @@ Each micro-batch writes the rows it updated into its own ``batch_id=<n>`` folder
 retried after a failure replays the same input and replaces only that folder, which this
 sink itself created for that batch id; so the sink is idempotent and a restart from the
 checkpoint neither loses nor repeats a batch. The current result is the newest row
-of every key. A compaction job can fold old batches into one snapshot with ``latest_rows``.
+of every key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,10 +23,12 @@ def changelog_writer(folder: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key across all written batches."""
+    """The newest version of every key across all written batches.
+
+    A batch holds a key once, so each column can be reduced by itself, and old versions go within the tasks that read them.
+    """
     log = spark.read.parquet(folder)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in log.columns if c not in keys])
 
 
 def run_to_changelog(stream: DataFrame, folder: str, checkpoint: str, output_mode: str = "update",
