@@ -125,15 +125,19 @@ def duplicate_vectors(spark: SparkSession, rows: DataFrame, cosine: float = 0.9,
         placed = stored(same.select("key", F.col("embedding").cast("array<double>").alias("embedding"), "copies")
                         .mapInArrow(_assigned(centres), schema), f"placed-{length}")
         cells = {r["cell"]: r for r in placed.groupBy("cell").agg(F.max("angle").alias("radius"), F.count(F.lit(1)).alias("n")).collect()}
-        blocks = [(cell, nr) for cell, r in cells.items() for nr in range(-(-r["n"] // _BLOCK))]
+        blocks = {cell: -(-r["n"] // _BLOCK) for cell, r in cells.items()}
         between, reach = np.arccos(np.clip(centres @ centres.T, -1, 1)), np.arccos(cosine) + 1e-9
-        meetings = [(i, j) for i, (a, _) in enumerate(blocks) for j, (b, _) in enumerate(blocks[:i + 1])
-                    if a == b or between[a, b] <= cells[a]["radius"] + cells[b]["radius"] + reach]
-        visits = spark.createDataFrame([(*blocks[x], x, nr) for nr, pair in enumerate(meetings) for x in sorted(set(pair))],
-                                       "cell int, nr int, block int, meeting int")
-        sizes = spark.createDataFrame([(cell, -(-r["n"] // _BLOCK)) for cell, r in cells.items()], "cell int, blocks int")
+        near = [(a, b, blocks[a], blocks[b]) for a in cells for b in cells
+                if a == b or a > b and between[a, b] <= cells[a]["radius"] + cells[b]["radius"] + reach]
+        # Pairs of cells are bounded by the number of centres. Their blocks grow with the vectors, so these are paired by Spark.
+        pairs = (spark.createDataFrame(near, "a int, b int, blocks_a int, blocks_b int")
+                 .select("a", "b", "blocks_b", F.explode(F.sequence(F.lit(0), F.col("blocks_a") - 1)).alias("i"))
+                 .select("a", "i", "b", F.explode(F.sequence(F.lit(0), F.col("blocks_b") - 1)).alias("j")).filter("a <> b OR i >= j"))
+        sides = F.array_distinct(F.array(F.struct(F.col("a").alias("cell"), F.col("i").alias("nr")), F.struct(F.col("b").alias("cell"), F.col("j").alias("nr"))))
+        visits = pairs.select("a", "i", "b", "j", F.posexplode(sides).alias("block", "side")).select("a", "i", "b", "j", "block", "side.*")
+        sizes = spark.createDataFrame([*blocks.items()], "cell int, blocks int")
         dealt = placed.join(sizes, "cell").withColumn("nr", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).join(visits, ["cell", "nr"])
-        found = (dealt.select("meeting", "block", "key", "embedding", "copies").groupBy("meeting")
+        found = (dealt.select("a", "i", "b", "j", "block", "key", "embedding", "copies").groupBy("a", "i", "b", "j")
                  .applyInArrow(_compared(cosine), "key string, root string, links long"))
         links = found if links is None else links.unionByName(found)
     if links is None:
