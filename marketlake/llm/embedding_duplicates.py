@@ -22,7 +22,7 @@ from marketlake.operators.components import component_roots
 from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_table
 
-_BLOCK = 4096
+_BLOCK = 8192
 _CELLS = 256
 
 
@@ -51,42 +51,42 @@ def _assigned(centres: np.ndarray):
     return run
 
 
-def _groups(linked: np.ndarray) -> np.ndarray:
-    """The smallest row that each row of a symmetric matrix of links can reach."""
-    out = np.arange(len(linked))
-    left = linked.any(axis=1)
-    for first in range(len(linked)):
-        if left[first]:
-            reached, new = np.zeros(len(linked), bool), np.zeros(len(linked), bool)
-            new[first] = True
-            while new.any():
-                reached |= new
-                new = linked[new].any(axis=0) & ~reached
-            out[reached] = first
-            left &= ~reached
-    return out
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row that each row can reach, once rows ``a`` are linked with rows ``b``, too."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
 
 
 def _compared(least: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("key")
-        vectors, copies = matrix(table["embedding"]), table["copies"].to_numpy()
+        vectors, copies = matrix(table["embedding"]), table["copies"].to_numpy().astype(np.float64)
         side = table["block"].to_numpy()
+        ours, theirs = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
         length = np.linalg.norm(vectors, axis=1)
         single = (vectors / length[:, None]).astype(np.float32)
-        linked = np.zeros((len(vectors), len(vectors)), bool)
-        for i in range(0, len(vectors), 512):
-            about = single[i:i + 512] @ single.T
-            linked[i:i + 512] = about >= least + 1e-5
-            a, b = np.nonzero(np.abs(about - least) < 1e-5)
-            a += i
-            linked[a, b] = (vectors[a] * vectors[b]).sum(axis=1) / (length[a] * length[b]) >= least
-        np.fill_diagonal(linked, False)
-        if side.min() != side.max():  # links within a block are counted where it meets itself
-            linked &= side[:, None] != side[None, :]
-        links = linked @ copies.astype(np.float64)
+        others = np.ascontiguousarray(single[theirs].T)
+        links, root = np.zeros(len(vectors)), np.arange(len(vectors))
+        for i in range(0, len(ours), 512):
+            about = (single[ours[i:i + 512]] @ others).ravel()
+            found = np.flatnonzero(about >= least - 1e-5)
+            a, b = ours[i + found // len(theirs)], theirs[found % len(theirs)]
+            linked, close = a != b, np.flatnonzero(about[found] < least + 1e-5)
+            p, q = a[close], b[close]
+            linked[close] &= (vectors[p] * vectors[q]).sum(axis=1) / (length[p] * length[q]) >= least
+            a, b = a[linked], b[linked]
+            links += np.bincount(a, copies[b], len(links))
+            if side.min() != side.max():  # a block that meets itself has each link in both directions
+                links += np.bincount(b, copies[a], len(links))
+            root = _joined(root, a, b)
         found = np.flatnonzero(links)
-        root = _groups(linked)
         return pa.table({"key": table["key"].take(pa.array(found)), "root": table["key"].take(pa.array(root[found])),
                          "links": pa.array(links[found].astype(np.int64))})
 
@@ -121,9 +121,8 @@ def duplicate_vectors(spark: SparkSession, rows: DataFrame, cosine: float = 0.9,
         sample = sample_matrix(same, "embedding", sample_rows)
         unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
         centres = spherical_k_means(unit, min(_CELLS, -(-count // _BLOCK)))
-        schema = "key string, embedding array<double>, copies long, cell int, angle double"
-        placed = stored(same.select("key", F.col("embedding").cast("array<double>").alias("embedding"), "copies")
-                        .mapInArrow(_assigned(centres), schema), f"placed-{length}")
+        schema = f"key string, embedding {same.schema['embedding'].dataType.simpleString()}, copies long, cell int, angle double"
+        placed = stored(same.select("key", "embedding", "copies").mapInArrow(_assigned(centres), schema), f"placed-{length}")
         cells = {r["cell"]: r for r in placed.groupBy("cell").agg(F.max("angle").alias("radius"), F.count(F.lit(1)).alias("n")).collect()}
         blocks = {cell: -(-r["n"] // _BLOCK) for cell, r in cells.items()}
         between, reach = np.arccos(np.clip(centres @ centres.T, -1, 1)), np.arccos(cosine) + 1e-9

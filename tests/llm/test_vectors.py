@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import embedding_duplicates, vector_search
@@ -49,6 +52,17 @@ def test_duplicates_are_those_of_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, got)) == by_definition(rows, 0.9)
 
 
+def test_a_comparison_needs_memory_in_proportion_to_its_vectors():
+    n = 4000
+    vectors = np.random.default_rng(3).normal(size=(n, 8)).astype(np.float32)
+    table = pa.table({"key": [f"{i:05d}" for i in range(n)], "embedding": pa.array([*vectors]), "copies": [1] * n, "block": [i % 2 for i in range(n)]})
+    tracemalloc.start()
+    found = embedding_duplicates._compared(0.9)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows and peak < 50_000_000
+
+
 def test_no_vectors(spark):
     nothing = spark.createDataFrame([(1, None, "x")], SCHEMA)
     assert list(map(tuple, duplicate_vectors(spark, nothing).collect())) == [(1, 0, 1, True)]
