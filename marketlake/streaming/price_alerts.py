@@ -1,92 +1,49 @@
 """Streaming price-drop alerts that stay correct when observations arrive out of time order.
 
 State per listing (in the checkpointed state store) is its set of priced observations.
-When new observations of a listing arrive, its drops are recomputed from the whole set and
-re-emitted together with a marker row; the current alerts of a listing are the rows of the
-latest batch that touched it, so an alert made wrong by an older, later-arriving row is
+When new observations of a listing arrive, its drops are found again from the whole set and
+written as one row; the current alerts of a listing are those in the row of the latest batch
+that touched it, so an alert made wrong by an older, later-arriving row is
 withdrawn or corrected. A listing's observation set is small (its price history), so the
 state stays bounded per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlake.sources.storage import new_folder
 from marketlake.sources.tables import read_stream_table
-from marketlake.streaming.changelog import changelog_writer
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("listing_id", T.LongType()),
-    T.StructField("dropped_at_us", T.LongType()),
-    T.StructField("old_price", T.StringType()),
-    T.StructField("new_price", T.StringType()),
-    T.StructField("drop_pct", T.DoubleType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("prices", T.ArrayType(T.StringType())),
-])
-
-
-def drops_of(times: list[int], prices: list[str]) -> list[tuple[int, str, str, float]]:
-    """Drops of one listing: observations priced below the previous one in time order."""
-    seen: dict[int, str] = {}
-    for t, p in zip(times, prices):
-        seen.setdefault(int(t), p)
-    out = []
-    prev = None
-    for t in sorted(seen):
-        price = Decimal(seen[t])
-        if prev is not None and price < prev:
-            out.append((t, str(prev), str(price), float(prev - price) * 100.0 / float(prev)))
-        prev = price
-    return out
-
-
-def update_listing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    listing_id = int(key[0])
-    times, prices = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-    for pdf in batches:
-        times.extend(int(t) for t in pdf["t"])
-        prices.extend(str(p) for p in pdf["p"])
-    state.update((times, prices))
-    rows = [(listing_id, None, None, None, None)]
-    rows += [(listing_id, t, old, new, pct) for t, old, new, pct in drops_of(times, prices)]
-    yield pd.DataFrame(rows, columns=[f.name for f in ALERT_SCHEMA.fields])
+from marketlake.streaming.changelog import latest_rows, run_to_changelog
+
+
+def drops_of(observations: str) -> Column:
+    """Drops of one listing: observations priced below the previous one, of observations in time order."""
+    seen = F.col(observations)
+    steps = F.zip_with(F.slice(seen, 1, F.size(seen) - 1), F.slice(seen, 2, F.size(seen)), lambda old, new: F.struct(
+        old["changed_at"].alias("since"), new["changed_at"].alias("dropped_at"), old["price"].alias("old_price"), new["price"].alias("new_price")))
+    return F.filter(steps, lambda s: (s["new_price"] < s["old_price"]) & (s["since"] < s["dropped_at"]))
 
 
 def price_drop_alerts(stream: DataFrame) -> DataFrame:
-    """Per updated listing: a marker row and its full current set of drops."""
-    obs = stream.filter(F.col("price").isNotNull()).select(
-        "listing_id", F.unix_micros("changed_at").alias("t"), F.col("price").cast("string").alias("p"))
-    return obs.groupBy("listing_id").applyInPandasWithState(
-        update_listing, ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    """Per updated listing: its full current set of drops."""
+    seen = F.array_sort(F.collect_set(F.struct("changed_at", "price")))
+    return (stream.filter(F.col("price").isNotNull()).groupBy("listing_id").agg(seen.alias("seen"))
+            .select("listing_id", drops_of("seen").alias("drops")))
 
 
 def run_alerts(stream: DataFrame, log_folder: str, checkpoint: str) -> None:
-    (price_drop_alerts(stream).writeStream.outputMode("update").foreachBatch(changelog_writer(log_folder))
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    run_to_changelog(price_drop_alerts(stream), log_folder, checkpoint)
 
 
 def current_alerts(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The drops emitted by the latest batch that touched each listing."""
-    log = spark.read.parquet(log_folder)
-    newest = log.groupBy("listing_id").agg(F.max("batch_id").alias("batch_id"))
-    current = log.join(newest, ["listing_id", "batch_id"], "left_semi").filter(F.col("dropped_at_us").isNotNull())
+    """The drops found by the latest batch that touched each listing."""
+    current = latest_rows(spark, log_folder, ["listing_id"]).select("listing_id", F.explode("drops").alias("drop"))
+    old, new = F.col("drop.old_price"), F.col("drop.new_price")
     return current.select(
-        "listing_id",
-        F.timestamp_micros("dropped_at_us").alias("dropped_at"),
-        F.col("old_price").cast("decimal(12,2)").alias("old_price"),
-        F.col("new_price").cast("decimal(12,2)").alias("new_price"),
-        "drop_pct")
+        "listing_id", "drop.dropped_at", old.cast("decimal(12,2)").alias("old_price"), new.cast("decimal(12,2)").alias("new_price"),
+        F.try_divide((old - new).cast("double") * 100.0, old.cast("double")).alias("drop_pct"))
 
 
 def price_drop_alerts_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

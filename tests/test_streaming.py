@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.timeutil import utc_date, utc_hour
 from marketlake.operators.dedup import engagements_dedup
 from marketlake.plans.pricing import price_drops
-from marketlake.sources.tables import read_stream_folder
+from marketlake.sources.tables import read_stream_folder, read_stream_table
 from marketlake.streaming import aggregates, ingest, price_alerts
 from marketlake.streaming.changelog import run_to_changelog
 
@@ -107,6 +107,12 @@ def test_price_alerts_corrected_by_late_older_rows(spark, sf0001):
                  truth.select("listing_id", "dropped_at", "old_price", "new_price"))
 
 
+def test_price_alerts_call_no_python_for_each_listing(spark, sf0001, capsys):
+    price_alerts.price_drop_alerts(read_stream_table(spark, sf0001, "pricing_history")).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_trending_searches_stream_equals_batch_top3(spark, sf0001):
     from marketlake.functions import rules
     from marketlake.operators.ranking import top_k_per_group
