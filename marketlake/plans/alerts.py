@@ -38,6 +38,22 @@ def texts_within(queries: DataFrame, texts: DataFrame) -> DataFrame:
     return rarest.join(by_word, "word").filter(F.size(missing) == 0).select("query", "text")
 
 
+def matched_searches(searches: DataFrame, found: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """``searches`` joined with the texts ``found`` for their query.
+
+    A few searches can match very many texts, so the number of tasks follows the rows that come out, and the users of a
+    query are dealt to several tasks.
+    """
+    rows = (searches.groupBy("query").agg(F.count(F.lit(1)).alias("users"))
+            .join(found.groupBy("query").agg(F.count(F.lit(1)).alias("texts")), "query").agg(F.sum(F.col("users") * F.col("texts"))).first()[0])
+    tasks = max(searches.sparkSession.sparkContext.defaultParallelism, (rows or 0) // rows_per_task + 1)
+    parts = min(tasks, 16)
+    keys = ["query", "part"]
+    dealt = searches.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int")).repartition(tasks, *keys)
+    copied = found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).repartition(tasks, *keys)
+    return dealt.join(copied, keys).drop("part")
+
+
 def matching_listings(searches: DataFrame, listings: DataFrame, k: int = LISTINGS_PER_USER) -> DataFrame:
     """(user_id, rnk, listing_id, matches): the k listings that most of a user's searches match, then the latest, then the smallest id.
 
@@ -60,9 +76,10 @@ def matching_listings(searches: DataFrame, listings: DataFrame, k: int = LISTING
     same = ["interest_1", "interest_2"]
     models = users.groupBy(*same).agg(F.min("user_id").alias("model"))
 
-    found = texts_within(searched.select("query").distinct(), kinds.filter("place = 1").select("text"))
-    matches = (searched.join(models.select(F.col("model").alias("user_id")), "user_id", "left_semi").join(found, "query")
-               .groupBy(F.col("user_id").alias("model"), "text").agg(F.sum("n").alias("matches")))
+    texts_within(searched.select("query").distinct(), kinds.filter("place = 1").select("text")).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    model_searches = searched.join(models.select(F.col("model").alias("user_id")), "user_id", "left_semi")
+    matches = matched_searches(model_searches, found).groupBy(F.col("user_id").alias("model"), "text").agg(F.sum("n").alias("matches"))
     best = [F.col("matches").desc(), *newest]
     best_kinds = top_k_per_group(matches.join(kinds.filter("place = 1"), "text"), ["model"], best, k).select("model", "text", "matches")
     chosen = top_k_per_group(best_kinds.join(kinds, "text"), ["model"], best, k).select("model", "rnk", "listing_id", "matches")

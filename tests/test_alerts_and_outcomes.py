@@ -7,7 +7,9 @@ import tempfile
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 
-from marketlake.plans.alerts import matching_listings
+from pyspark.sql import functions as F
+
+from marketlake.plans.alerts import matched_searches, matching_listings
 from marketlake.plans.anonymise import rows_from_counts, shared_values
 from marketlake.sources.tables import read_stream_folder
 from marketlake.streaming import outcomes
@@ -71,3 +73,11 @@ def test_search_outcomes_are_corrected_by_late_rows_after_a_restart(spark):
     arrive(late + engagements, e_schema, "e")
     assert run() == {("van", 3, 2, 1), ("bus", 1, 1, 1)}
     assert run() == {("van", 3, 2, 1), ("bus", 1, 1, 1)}
+
+
+def test_users_of_one_query_with_many_matches_are_dealt_to_several_tasks(spark):
+    searches = spark.range(1000).selectExpr("id AS user_id", "'made up' AS query", "1L AS n")
+    found = spark.range(50).selectExpr("'made up' AS query", "'made up ' || id AS text")
+    tasks = matched_searches(searches, found, rows_per_task=2000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 50_000
+    assert max(r["count"] for r in tasks) < 25_000
